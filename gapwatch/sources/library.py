@@ -82,17 +82,16 @@ def read_jdbc_library(
         if partition_column is None:
             df = spark.read.jdbc(url, table, properties=props)
         else:
-            bounds = spark.read.jdbc(
-                url,
-                f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b",
-                properties=props,
-            ).first()
+            # MIN/MAX are pushed down, so the database answers with one row.
+            whole = spark.read.options(**props, pushDownAggregate="true").jdbc(url, table)
+            key = next(c for c in whole.columns if c.lower() == partition_column.lower())
+            bounds = whole.agg(F.min(key), F.max(key)).first()
             lo, hi = bounds[0], bounds[1]
             if lo is None:
                 df = spark.read.jdbc(url, table, properties=props)
             else:
                 df = spark.read.jdbc(
-                    url, table, column=partition_column, lowerBound=int(lo),
+                    url, table, column=key, lowerBound=int(lo),
                     upperBound=int(hi) + 1, numPartitions=num_partitions, properties=props,
                 )
         return _select_ci(df, schema)
