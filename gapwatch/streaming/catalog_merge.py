@@ -1,10 +1,12 @@
 """Keep the catalog table current while the change feed streams in.
 
-Each micro-batch is merged into the newest table version with the same
+Each micro-batch is merged into the newest state version with the same
 ``max_by`` merge the batch job uses (:func:`gapwatch.operators.changes.merge_changes`).
 Because the winner of every episode is decided by (changed_at, received_at)
 and not by arrival, late rows cannot undo newer changes, redelivered rows
 change nothing, and the final table does not depend on batch boundaries.
+The stored state keeps deleted episodes as tombstones with the time of the
+change that removed them, so a late, older upsert cannot bring one back.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch import schemas
-from gapwatch.operators.changes import CATALOG_COLUMNS, merge_changes
+from gapwatch.operators.changes import CATALOG_COLUMNS, live_rows, merge_changes
 from gapwatch.streaming.common import file_stream, run_to_end
 from gapwatch.streaming.versioned import VersionedTables
 
@@ -31,10 +33,10 @@ def stream_merge_changes(spark: SparkSession, snapshot: DataFrame, changes_path:
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         prev = tables.latest(before=batch_id)
         current = snapshot if prev is None else tables.read("catalog", prev)
-        tables.write("catalog", batch_id, merge_changes(current, batch).select(*CATALOG_COLUMNS))
+        tables.write("catalog", batch_id, merge_changes(current, batch, keep_deleted=True))
         tables.commit(batch_id)
 
     stream = file_stream(spark, changes_path, schemas.CATALOG_CHANGES, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(apply_batch), os.path.join(root, "progress"))
     last = tables.latest()
-    return snapshot.select(*CATALOG_COLUMNS) if last is None else tables.read("catalog", last)
+    return snapshot.select(*CATALOG_COLUMNS) if last is None else live_rows(tables.read("catalog", last))
