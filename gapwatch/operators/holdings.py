@@ -94,6 +94,28 @@ def group_aggregates(held: DataFrame) -> DataFrame:
     )
 
 
+def held_aggregate(held: DataFrame) -> DataFrame:
+    """Held copies per (title, season text, series id text, parsed episode number).
+
+    The finest grain the audit needs: both :func:`groups_from_aggregate` and
+    :func:`pairs_from_aggregate` roll it up further, so the library is
+    scanned and joined once for both.
+    """
+    return held.groupBy("title", "season", "series_id", parse_int("episode").alias("episode_no")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+
+
+def groups_from_aggregate(fine: DataFrame) -> DataFrame:
+    return fine.groupBy("title", "season").agg(
+        F.sum("copies").cast("bigint").alias("local_episodes"), F.min("series_id").alias("series_id"),
+    )
+
+
+def pairs_from_aggregate(fine: DataFrame) -> DataFrame:
+    return fine.groupBy("series_id", "season", "episode_no").agg(F.sum("copies").cast("bigint").alias("copies"))
+
+
 def pair_numbers(held: DataFrame) -> DataFrame:
     """Per (series id text, season text, parsed episode number): held copies.
 

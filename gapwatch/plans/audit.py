@@ -25,13 +25,19 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions.formatting import expected_numbers
 from gapwatch.functions.parsing import parse_int, parse_long
 from gapwatch.operators.catalog import aired_counts
-from gapwatch.operators.holdings import found_episodes, group_aggregates, pair_numbers
+from gapwatch.operators.holdings import (
+    found_episodes,
+    groups_from_aggregate,
+    held_aggregate,
+    pairs_from_aggregate,
+)
 
 
 class AuditRejected(RuntimeError):
@@ -54,6 +60,12 @@ class AuditResult:
     status: DataFrame
     pairs: DataFrame
     by_language: bool = False
+    cached: DataFrame | None = None
+
+    def unpersist(self) -> None:
+        """Release the cached library aggregate once the outputs are written."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
     # -- group level ---------------------------------------------------
     @property
@@ -228,6 +240,18 @@ def audit_from_aggregates(groups: DataFrame, pairs: DataFrame, catalog: DataFram
     return AuditResult(status=status, pairs=pairs, by_language=by_language)
 
 
+def library_aggregates(held: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(groups, pairs, cached fine aggregate) of held rows, from one scan of the library.
+
+    Both aggregates roll up the per-(title, season, series id, number) copy
+    counts.  Persisting those (memory, then disk) makes the library scan and
+    joins run once for both; they are a fraction of the held rows, and lost
+    blocks are recomputed from lineage.
+    """
+    fine = held_aggregate(held).persist(StorageLevel.MEMORY_AND_DISK)
+    return groups_from_aggregate(fine), pairs_from_aggregate(fine), fine
+
+
 def audit(held: DataFrame, catalog: DataFrame, *, as_of=None, language: str | None = "en",
           specials: bool = False) -> AuditResult:
     """Plan the completeness audit of held episode rows against a catalog snapshot.
@@ -237,6 +261,7 @@ def audit(held: DataFrame, catalog: DataFrame, *, as_of=None, language: str | No
     series_id, language, season and first_aired.  Any table of numbered items
     can be audited by renaming its columns to these.
     """
-    return audit_from_aggregates(
-        group_aggregates(held), pair_numbers(held), catalog, as_of=as_of, language=language, specials=specials,
-    )
+    groups, pairs, fine = library_aggregates(held)
+    run = audit_from_aggregates(groups, pairs, catalog, as_of=as_of, language=language, specials=specials)
+    run.cached = fine
+    return run

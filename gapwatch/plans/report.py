@@ -71,3 +71,4 @@ def write_report_csv(audit_result, path: str, *, single_file: bool = False) -> N
     if single_file:
         rows = rows.coalesce(1)
     rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    audit_result.unpersist()

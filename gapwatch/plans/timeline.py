@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapwatch.operators.catalog import aired_counts_at
-from gapwatch.operators.holdings import group_aggregates, pair_numbers
-from gapwatch.plans.audit import AuditResult, group_status
+from gapwatch.plans.audit import AuditResult, group_status, library_aggregates
 
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
@@ -155,7 +154,7 @@ def audit_history(held: DataFrame, catalog: DataFrame, dates: list, language: st
     keeps those up to its own count.
     """
     spark = held.sparkSession
-    groups, pairs = group_aggregates(held), pair_numbers(held)
+    groups, pairs, _ = library_aggregates(held)
     aired = aired_counts_at(catalog, dates, language).withColumn("aired_episodes", F.array_max("aired"))
     status = group_status(groups, pairs, aired, carry=("aired",))
     top = AuditResult(status=status, pairs=pairs).result.select(
