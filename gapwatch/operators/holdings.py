@@ -159,16 +159,13 @@ def season_episodes(held: DataFrame, series_id: str, season: str) -> DataFrame:
 def order_episodes(held: DataFrame, series_id: str, season: str) -> DataFrame:
     """One series and season's held rows ordered by title, season and episode text.
 
-    ``position`` is the 1-based place in that order.  The ordering window has
-    no partition key because the rows of one season are few; the filter
-    before it is pushed into the scans.
+    ``position`` is the 1-based place in that order (binary text order, NULL
+    first), numbered per range partition so that even a very large season is
+    never funnelled through one task.
     """
-    from pyspark.sql import Window
+    from gapwatch.operators.ranking import with_position
 
     rows = season_episodes(held, series_id, season).select("title", "season", "episode")
     order = [F.col("title").asc_nulls_first(), F.col("season").asc_nulls_first(),
              F.col("episode").asc_nulls_first()]
-    return rows.select(
-        F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"),
-        "title", "season", "episode",
-    )
+    return with_position(rows, order).select("position", "title", "season", "episode")
