@@ -379,3 +379,18 @@ def completeness_audit_stream(spark, tables_dir):
 def daily_change_volume(spark, tables_dir):
     root = stream_root(spark, "daily_change_volume", os.path.abspath(tables_dir))
     return stream_change_volume(spark, _path(tables_dir, "catalog_changes"), root)
+
+
+# -- scheduled report ---------------------------------------------------------
+
+def scheduled_audit_report(spark: SparkSession, tables_dir: str, report_path: str,
+                           as_of=AUDIT_DATE, language: str = LANGUAGE) -> None:
+    """Merge the change feed into the catalog table, audit against it and write the CSV report.
+
+    The merged catalog is written first; the report is written only when no
+    library group is rejected against it, so a failing run leaves the
+    previous report untouched.
+    """
+    current = catalog_snapshot_merge(spark, tables_dir)
+    run = audit_plan.audit(_held(spark, tables_dir), current, as_of=as_of, language=language)
+    report.write_report_csv(run, report_path, single_file=True)

@@ -98,3 +98,12 @@ def test_rejects_keep_the_earlier_report(spark, tmp_path):
     with pytest.raises(AuditRejected):
         write_report_csv(run(spark, catalog=cat), out, single_file=True)
     assert read_csv_bytes(out).decode("utf-8") == EXPECTED_CSV
+
+
+def test_scheduled_report_fails_on_dirty_library(spark, data_root, tmp_path):
+    import gapwatch.jobs as jobs
+
+    out = str(tmp_path / "scheduled")
+    with pytest.raises(AuditRejected):
+        jobs.scheduled_audit_report(spark, os.path.join(data_root, "sf0.001"), out)
+    assert not os.path.exists(out)
