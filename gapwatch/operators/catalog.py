@@ -43,11 +43,13 @@ def aired_counts_at(catalog: DataFrame, dates: list, language: str = "en") -> Da
     and ``catalog_rows``.  One aggregation with one ``count_if`` per date
     replaces one scan per date.
     """
-    d = _air_date(catalog)
-    rows = catalog.where(F.col("season").isNotNull() & (F.col("language") == F.lit(language)))
+    # The date is parsed once per row, then compared with every audit date.
+    rows = catalog.where(F.col("season").isNotNull() & (F.col("language") == F.lit(language))).select(
+        "series_id", "season", _air_date(catalog).alias("_d"),
+    )
     return rows.groupBy("series_id", "season").agg(
         F.count(F.lit(1)).alias("catalog_rows"),
-        F.array(*[F.count_if(aired_expr(d, x)) for x in dates]).alias("aired"),
+        F.array(*[F.count_if(aired_expr(F.col("_d"), x)) for x in dates]).alias("aired"),
     )
 
 
@@ -77,9 +79,10 @@ def catalog_grain_check(catalog: DataFrame) -> DataFrame:
 
 def catalog_season_summary(catalog: DataFrame, as_of) -> DataFrame:
     """Per (series_id, language, season): rows, aired rows, air-date span and top episode number."""
-    d = _air_date(catalog)
+    d = F.col("_d")
     return (
         catalog.where(F.col("season").isNotNull())
+        .select("series_id", "language", "season", "episode_number", _air_date(catalog).alias("_d"))
         .groupBy("series_id", "language", "season")
         .agg(
             F.count(F.lit(1)).alias("episodes"),
