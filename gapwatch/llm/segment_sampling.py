@@ -35,12 +35,10 @@ SMOOTHING = 0.5
 SPACE = "▁"
 # A piece holds this sign at its start only, so a text's lattice is a row of small ones.
 UNITS = regex.compile(f"{SPACE}?[^{SPACE}]+|{SPACE}")
-EDGES = 6_000_000
-CHARACTERS = 1 << 20
+RARE = 1e-6**SMOOTHING
+CHARACTERS = 1 << 19
 SHADES = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
-_lattices: dict[str, "Lattice"] = {}
-
 
 def chance(*parts: np.ndarray | int) -> np.ndarray:
     """Numbers between 0 and 1 that depend on all parts."""
@@ -56,95 +54,115 @@ def gumbel(u: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(np.clip(u, 1e-300, 1 - 2.0**-53)))
 
 
+class Vocabulary:
+    """The pieces of a model as a trie in sorted arrays, with their weights."""
+
+    def __init__(self, path: str):
+        self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.size = model.vocab_size()
+        self.bytes = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+        steps, pieces, self.longest = {}, {}, 1
+        for i in range(self.size):
+            piece = model.id_to_piece(i)
+            if model.is_unknown(i) or model.is_control(i) or model.is_byte(i) or model.is_unused(i) or SPACE in piece[1:]:
+                continue
+            node = 0
+            for code in map(ord, piece):
+                node = steps.setdefault(node << 21 | code, len(steps) + 1)
+            pieces[node] = i
+            self.longest = max(self.longest, len(piece))
+        self.steps = np.array(sorted(steps), np.int64)
+        self.child = np.array([steps[s] for s in self.steps.tolist()], np.int64)
+        self.piece = np.full(len(steps) + 1, -1, np.int32)
+        self.piece[list(pieces)] = list(pieces.values())
+        scores = np.array([model.get_score(i) for i in range(self.size)])
+        self.weight = (0.1 / (2.7 - scores)) ** SMOOTHING
+
+
 class Lattice:
-    """The lattices of all units seen so far; a state is a place in a unit.
+    """The lattices of distinct units; a state is a place in one of them.
 
-    An edge is a piece that may begin there.  ``limit`` holds the state's number
-    plus the probability of all edges up to this one, so one binary search
-    samples an edge for any number of states.
+    ``upto[s, d]`` is the chance that the piece from state s has at most d + 1
+    characters, and an edge is numbered ``s * longest + d``.
     """
 
-    def __init__(self, path: str):
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        size = self.size = self.model.vocab_size()
-        normal = [i for i in range(size) if not (self.model.is_unknown(i) or self.model.is_control(i) or self.model.is_byte(i) or self.model.is_unused(i))]
-        self.weight = {self.model.id_to_piece(i): (i, (0.1 / (2.7 - self.model.get_score(i))) ** SMOOTHING)
-                       for i in normal if SPACE not in self.model.id_to_piece(i)[1:]}
-        self.rare = 1e-6**SMOOTHING
-        self.longest = max(map(len, self.weight))
-        self.bytes = {b: self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)}
-        self.forget()
-
-    def forget(self) -> None:
-        self.first: dict[str, int] = {}
-        self.states = 0
-        self.limit, self.log_p = np.empty(0), np.empty(0)
-        self.source, self.after, self.piece = (np.empty(0, np.int64) for _ in range(3))
-
-    def learn(self, units: set[str]) -> None:
-        """Add the lattices of new units; a character outside the vocabulary is an edge of its own."""
-        if len(self.limit) > EDGES:
-            self.forget()
-        new = [u for u in units if u not in self.first]
-        source, after, piece, p = [], [], [], []
-        weight, longest = self.weight, self.longest
-        for unit in new:
-            n, base = len(unit), self.states
-            self.first[unit] = base
-            total, edges = [0.0] * n + [1.0], [()] * n
-            for i in range(n - 1, -1, -1):
-                found = [(j, *weight[part]) for j in range(i + 1, min(n, i + longest) + 1) if (part := unit[i:j]) in weight]
-                if not found or found[0][0] != i + 1:
-                    found.append((i + 1, self.size + ord(unit[i]), self.rare))
-                edges[i] = [(j, k, w * total[j]) for j, k, w in found]
-                total[i] = sum([e[2] for e in edges[i]])
-                if total[i] < 1e-200:
-                    for j in range(i, min(n, i + longest) + 1):
-                        total[j] *= 1e200
-                    edges[i] = [(j, k, w * 1e200) for j, k, w in edges[i]]
-            for i, own in enumerate(edges):
-                whole = sum([e[2] for e in own])
-                for j, k, w in own:
-                    source.append(base + i)
-                    after.append(base + j if j < n else -1)
-                    piece.append(k)
-                    p.append(w / whole)
-            self.states += n
-        if new:
-            p, source = np.array(p), np.array(source, np.int64)
-            sums = np.cumsum(p)
-            begins = np.flatnonzero(np.diff(source, prepend=-1))
-            before = np.repeat(sums[begins] - p[begins], np.diff(np.append(begins, len(p))))
-            limit = source + np.minimum(sums - before, 1)
-            limit[np.append(begins[1:], len(p)) - 1] = source[np.append(begins[1:], len(p)) - 1] + 1
-            grown = (limit, np.log(p), source, np.array(after, np.int64), np.array(piece, np.int64))
-            self.limit, self.log_p, self.source, self.after, self.piece = (
-                np.concatenate(x) for x in zip((self.limit, self.log_p, self.source, self.after, self.piece), grown))
+    def __init__(self, vocabulary: Vocabulary, units: list[str]):
+        self.vocabulary, self.longest = vocabulary, vocabulary.longest
+        codes = np.frombuffer("".join(units).encode("utf-32-le"), "<u4").astype(np.int64)
+        sizes = np.array([len(u) for u in units], np.int64)
+        ends = np.cumsum(sizes)
+        self.state = dict(zip(units, (ends - sizes).tolist()))
+        self.rest = np.repeat(ends, sizes) - np.arange(len(codes))
+        self.piece = np.full((len(codes), self.longest), -1, np.int32)
+        weights = np.zeros((len(codes), self.longest))
+        at, node = np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        for depth in range(self.longest):
+            inside = self.rest[at] > depth
+            at, step = at[inside], node[inside] << 21 | codes[at[inside] + depth]
+            place = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
+            known = vocabulary.steps[place] == step
+            at, node = at[known], vocabulary.child[place[known]]
+            ends_here = vocabulary.piece[node] >= 0
+            self.piece[at[ends_here], depth] = vocabulary.piece[node[ends_here]]
+            weights[at[ends_here], depth] = vocabulary.weight[vocabulary.piece[node[ends_here]]]
+        # An unknown character is an edge of its own, which stands for its bytes.
+        strange = np.flatnonzero(self.piece[:, 0] < 0)
+        self.piece[strange, 0] = vocabulary.size + codes[strange]
+        weights[strange, 0] = RARE
+        # The weight of all ways from a state to its unit's end, one place further from the end each time.
+        total, depths = np.ones(len(codes) + self.longest + 1), np.arange(1, self.longest + 1)
+        for rest in range(1, int(sizes.max(initial=0)) + 1):
+            places = ends[sizes >= rest] - rest
+            width = min(rest, self.longest)
+            onward = total[places[:, None] + depths[:width]]
+            if rest <= self.longest:
+                onward[:, -1] = 1
+            ways = weights[places, :width] * onward
+            sums = ways.sum(axis=1)
+            weights[places, :width] = ways / sums[:, None]
+            total[places] = sums
+            if rest >= 2 * self.longest and rest % self.longest == 0:
+                # Only ratios matter from here on; long units would leave the range of numbers.
+                total[places[:, None] + depths - 1] /= sums[:, None]
+        self.upto = np.cumsum(weights, axis=1)
+        self.upto[:, -1] = 1
+
+    def edges(self, states: np.ndarray, u: np.ndarray) -> np.ndarray:
+        """The edge that each number between 0 and 1 picks at its state."""
+        return states * self.longest + (u[:, None] >= self.upto[states]).sum(axis=1)
+
+    def after(self, edges: np.ndarray) -> np.ndarray:
+        """The state behind each edge, or -1 at the end of a unit."""
+        states, depth = np.divmod(edges, self.longest)
+        return np.where(depth + 1 < self.rest[states], states + depth + 1, -1)
+
+    def log_p(self, edges: np.ndarray) -> np.ndarray:
+        upto = self.upto.reshape(-1)
+        return np.log(upto[edges] - np.where(edges % self.longest, upto[edges - 1], 0))
 
     def walk(self, states: np.ndarray, seeds: np.ndarray, places: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
         """Sample a path from each state to its unit's end: edges, and the index of the state that each belongs to."""
-        own, edges, owners, level = np.arange(len(states)), [], [], 0
+        own, edges, owners, level = np.arange(len(states)), [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
         while len(states):
-            u = chance(seeds[own], places[own], turn, level)
-            edge = np.searchsorted(self.limit, np.minimum(states + u, np.nextafter(states + 1.0, 0)), side="right")
-            edges.append(edge)
+            edges.append(self.edges(states, chance(seeds, places, turn, level)))
             owners.append(own)
-            states = self.after[edge]
-            alive = states >= 0
-            states, own, level = states[alive], own[alive], level + 1
-        if not edges:
-            return np.empty(0, np.int64), np.empty(0, np.int64)
+            states = self.after(edges[-1])
+            alive = np.flatnonzero(states >= 0)
+            states, own, seeds, places, level = states[alive], own[alive], seeds[alive], places[alive], level + 1
         edges, owners = np.concatenate(edges), np.concatenate(owners)
         order = np.argsort(owners, kind="stable")
         return edges[order], owners[order]
 
     def ids(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids along a path; a character outside the vocabulary gives its bytes."""
-        pieces = self.piece[edges]
-        if (pieces < self.size).all():
+        pieces, size, spelled = self.piece.reshape(-1)[edges], self.vocabulary.size, self.vocabulary.bytes
+        strange = pieces >= size
+        plain = strange & (pieces < size + 128)
+        pieces[plain] = spelled[pieces[plain] - size]
+        if plain.sum() == strange.sum():
             return pieces
-        spelled = [[p] if p < self.size else [self.bytes[b] for b in chr(p - self.size).encode()] for p in pieces.tolist()]
-        return np.array([i for ids in spelled for i in ids], np.int64)
+        parts = [[p] if p < size else spelled[list(chr(p - size).encode())].tolist() for p in pieces.tolist()]
+        return np.array([i for ids in parts for i in ids], np.int32)
 
 
 class Region:
@@ -152,7 +170,7 @@ class Region:
 
     def __init__(self, lattice: Lattice, edges, owners, value: float, begin: int, noise: np.ndarray):
         self.edges, self.owners, self.value = edges, owners, value
-        log_p = lattice.log_p[edges]
+        log_p = lattice.log_p(edges)
         self.before = np.cumsum(log_p) - log_p
         self.log_p = float(log_p.sum())
         with np.errstate(divide="ignore"):
@@ -178,28 +196,29 @@ def best_segmentations(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarra
         if turn == samples or threshold == -np.inf:
             return found, threshold
         i = int(base.maxima.argmax())
-        state = lattice.source[base.edges[i]]
-        low, high = np.searchsorted(lattice.source, [state, state + 1])
-        taken = base.taken.setdefault(i, [int(base.edges[i])])
-        p = np.exp(lattice.log_p[low:high])
-        p[np.array(taken) - low] = 0
+        state, first = divmod(int(base.edges[i]), lattice.longest)
+        taken = base.taken.setdefault(i, [first])
+        p = np.diff(lattice.upto[state], prepend=0)
+        p[taken] = 0
         u, again = chance(seed, i, turn, np.array([11, 12]))
-        edge = low + min(int(np.searchsorted(np.cumsum(p), u * p.sum(), side="right")), int(np.flatnonzero(p)[-1]))
+        depth = min(int(np.searchsorted(np.cumsum(p), u * p.sum(), side="right")), int(np.flatnonzero(p)[-1]))
+        edge = state * lattice.longest + depth
         # The rest of the unit is sampled anew, the units after it come from this turn's draw.
         unit, path = base.owners[i], [edge]
-        if lattice.after[edge] >= 0:
-            path += lattice.walk(lattice.after[[edge]], np.array([seed], np.uint64), np.array([i]), 1000 + turn)[0].tolist()
+        onward = lattice.after(np.array(path))
+        if onward[0] >= 0:
+            path += lattice.walk(onward, np.array([seed], np.uint64), np.array([i]), 1000 + turn)[0].tolist()
         later = np.searchsorted(draws[turn][1], unit, side="right")
         edges = np.concatenate([base.edges[:i], path, draws[turn][0][later:]]).astype(np.int64)
         owners = np.concatenate([base.owners[:i], np.full(len(path), unit), draws[turn][1][later:]])
         found.append(Region(lattice, edges, owners, threshold, i + 1, chance(seed, np.arange(len(edges)), turn, 7)))
-        taken.append(int(edge))
-        p[edge - low] = 0
-        left = base.before[i] + np.log(p.sum()) if p.sum() > 1e-15 else -np.inf
+        taken.append(depth)
+        p[depth] = 0
+        left = base.before[i] + np.log(p.sum()) if p.sum() > 1e-14 else -np.inf
         base.maxima[i] = -np.logaddexp(-threshold, -(left + gumbel(again)))
 
 
-def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 3, seed: int = 0) -> DataFrame:
+def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 2, seed: int = 0) -> DataFrame:
     """``doc_id, sample, ids, log_p, log_inclusion``: distinct segmentations of every document.
 
     ``log_inclusion`` is the log of the chance that a segmentation beats the
@@ -207,15 +226,13 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 3
     """
 
     def sampled(batches):
-        if model_path not in _lattices:
-            _lattices[model_path] = Lattice(model_path)
-        lattice = _lattices[model_path]
+        vocabulary = Vocabulary(model_path)
 
         def group(rows):
             units = [UNITS.findall(text) for _, text in rows]
-            lattice.learn(set().union(*units))
+            lattice = Lattice(vocabulary, list(set().union(*units)))
             sizes = np.array([len(u) for u in units])
-            states = np.array([lattice.first[u] for own in units for u in own], np.int64)
+            states = np.array([lattice.state[u] for own in units for u in own], np.int64)
             keys = [zlib.crc32(f"{seed} {doc_id}".encode()) for doc_id, _ in rows]
             ends = np.cumsum(sizes)
             places = np.arange(len(states)) - np.repeat(ends - sizes, sizes)
@@ -238,7 +255,7 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 3
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                rows.append((doc_id, lattice.model.normalize(text.as_py())))
+                rows.append((doc_id, vocabulary.model.normalize(text.as_py())))
                 size += len(rows[-1][1])
                 if size >= CHARACTERS:
                     yield group(rows)
@@ -264,5 +281,5 @@ def decode_segmentations(segmentations: DataFrame, model_path: str) -> DataFrame
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three distinct sampled segmentations of every document."""
+    """Two distinct sampled segmentations of every document."""
     return sample_segmentations(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
