@@ -172,29 +172,43 @@ def training_runs(documents: DataFrame, may_learn: Column) -> list[tuple[str, st
     return [(r.lang, r.run) for r in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.run))]
 
 
+def tagged_batch(model: Model, text: pa.Array) -> tuple[list[str], np.ndarray]:
+    """The language of each text, and its share among the text's words."""
+    scores = [model.scores(t.as_py() or "") for t in text]
+    lengths = np.array([len(x) for x in scores], np.int64)
+    marginals, _ = forward_backward(np.concatenate([np.empty((0, len(model.languages)), np.float32), *scores]), lengths, model.steps)
+    sums, ends = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(marginals, axis=0)]), np.cumsum(lengths)
+    shares = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)[:, None]
+    known = (lengths > 0) & bool(model.languages)
+    names = [model.languages[row.argmax()] if k else UNKNOWN for row, k in zip(shares, known)]
+    return names, np.where(known, np.clip(shares.max(axis=1, initial=0), 0, 1), 0.0)
+
+
 def tag_languages(documents: DataFrame, model: Model) -> DataFrame:
     """``doc_id, lang_pred, score`` of every document."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def tagged(batches):
-        model = shared.value
         for batch in batches:
-            scores = [model.scores(text.as_py()) for text in batch.column(1)]
-            lengths = np.array([len(x) for x in scores], np.int64)
-            words = np.concatenate(scores) if scores else np.empty((0, len(model.languages)), np.float32)
-            marginals, _ = forward_backward(words, lengths, model.steps)
-            sums = np.concatenate([np.zeros((1, marginals.shape[1])), np.cumsum(marginals, axis=0)])
-            ends = np.cumsum(lengths)
-            shares = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)[:, None]
-            best = shares.argmax(axis=1) if model.languages else np.zeros(len(lengths), int)
-            names = [model.languages[b] if n else UNKNOWN for b, n in zip(best, lengths)]
-            value = np.where(lengths > 0, shares.max(axis=1, initial=0), 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(np.clip(value, 0, 1))], ["doc_id", "lang_pred", "score"])
+            names, scores = tagged_batch(shared.value, batch.column(1))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     rows = texts(documents)
     return rows.mapInArrow(tagged, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
 
 
+def keep_known_languages(documents: DataFrame, model: Model, least_score: float = 0.5) -> DataFrame:
+    """The documents of which one known language has at least ``least_score``, all columns as they were."""
+    shared, at = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index("text")
+
+    def kept(batches):
+        for batch in batches:
+            names, scores = tagged_batch(shared.value, batch.column(at))
+            yield batch.filter(pa.array((np.array(names, object) != UNKNOWN) & (scores >= least_score), pa.bool_()))
+
+    return documents.mapInArrow(kept, documents.schema)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document; a quarter of them, chosen by id, is never learned from."""
     documents = read_documents(spark, tables_dir)

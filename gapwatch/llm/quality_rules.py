@@ -158,6 +158,15 @@ def judge_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return measured(documents).withColumns({"base_failed": failed, "rule": rejected_by(rules)}).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
 
+def keep_good(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that pass, all columns as they were.
+
+    Rows are dropped by unfolding a list of none or one: a filter would be
+    pushed below the counts and repeat their expressions many times over.
+    """
+    return judge_documents(documents, labels).select(F.inline(F.when(F.col("kept"), F.array("document"))))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and verdict for every document."""
     judged = judge_documents(read_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet"))

@@ -159,6 +159,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
     return own.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_of_each(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
+    """One document of every near-duplicate class: the one with the smallest ``doc_id``, all columns as they were."""
+    classes = near_duplicates(documents, shingle_words, radius)
+    chosen = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("chosen")).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    kept = documents.join(chosen, documents.doc_id.eqNullSafe(chosen.chosen), "left_semi")
+    # Rows may share an id; then one of them stays.
+    return kept if chosen.where("rows > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+
+
 def simhash_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document: four-word shingles, at most four differing bits."""
     return near_duplicates(read_documents(spark, tables_dir)).withColumn(
