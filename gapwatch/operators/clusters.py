@@ -1,12 +1,8 @@
 """Connected components of the title / series-id graph.
 
-Titles and series id texts are nodes; each show links its title to its
-series id.  Components are found by min-label propagation: every title starts
-with itself as label, each series takes the smallest label of its titles,
-each title the smallest label of its series, until no label changes.  Every
-round is two equi-joins and two aggregations; the labels are checkpointed to
-the shared checkpoint folder each round so the plan does not grow with the
-number of rounds.
+Titles and series id texts are nodes; each show links its title to its series
+id.  Links are followed until nothing changes, in a number of rounds that grows
+with the logarithm of the longest chain (see ``components``).
 """
 
 from __future__ import annotations
@@ -14,50 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapwatch.session import checkpoint_dir
+from gapwatch.operators.components import connected_components
 
 
-def title_series_clusters(tvshow: DataFrame, max_rounds: int = 100) -> DataFrame:
-    spark = tvshow.sparkSession
-    checkpoint_dir(spark)
-    edges = (
-        tvshow.where(F.col("c00").isNotNull() & F.col("c12").isNotNull())
-        .select(F.col("c00").alias("title"), F.col("c12").alias("sid"))
-        .dropDuplicates()
-        .checkpoint()
-    )
-    labels = (
-        tvshow.where(F.col("c00").isNotNull()).select(F.col("c00").alias("title")).dropDuplicates()
-        .withColumn("label", F.col("title"))
-        .checkpoint()
-    )
-
-    def series_labels(lbl: DataFrame) -> DataFrame:
-        return edges.join(lbl, "title").groupBy("sid").agg(F.min("label").alias("slabel"))
-
-    for _ in range(max_rounds):
-        cand = edges.join(series_labels(labels), "sid").groupBy("title").agg(F.min("slabel").alias("cand"))
-        new = (
-            labels.join(cand, "title", "left")
-            .select("title", F.least("label", F.coalesce("cand", "label")).alias("label"))
-            .checkpoint()
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "title").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"title/series components did not settle in {max_rounds} rounds")
-
-    title_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_titles"))
-    series_counts = series_labels(labels).groupBy(F.col("slabel").alias("label")).agg(
-        F.count(F.lit(1)).alias("cluster_series_ids")
-    )
+def title_series_clusters(tvshow: DataFrame) -> DataFrame:
+    """Each title with its cluster, named by the cluster's first title, and the cluster's size."""
+    # A letter in front keeps titles and series ids with the same text apart.
+    title, series = F.concat(F.lit("t"), "c00"), F.concat(F.lit("s"), "c12")
+    nodes = connected_components(tvshow.select(title.alias("a"), series.alias("b")))
+    titles = tvshow.where(F.col("c00").isNotNull()).select(F.col("c00").alias("title"), title.alias("node")).distinct()
+    placed = titles.join(nodes, "node", "left").select("title", F.coalesce("component", "node").alias("component"))
+    clusters = placed.groupBy("component").agg(F.min("title").alias("cluster"), F.count(F.lit(1)).alias("cluster_titles"))
+    series_counts = nodes.where(F.col("node").startswith("s")).groupBy("component").agg(F.count(F.lit(1)).alias("cluster_series_ids"))
     return (
-        labels.join(title_counts, "label")
-        .join(series_counts, "label", "left")
-        .select(
-            "title", F.col("label").alias("cluster"), "cluster_titles",
-            F.coalesce("cluster_series_ids", F.lit(0)).cast("bigint").alias("cluster_series_ids"),
-        )
+        placed.join(clusters, "component")
+        .join(series_counts, "component", "left")
+        .select("title", "cluster", "cluster_titles", F.coalesce("cluster_series_ids", F.lit(0)).cast("bigint").alias("cluster_series_ids"))
     )

@@ -138,9 +138,11 @@ def approx_library_cardinalities(held_with_ids: DataFrame, lg_config_k: int = 14
     HyperLogLog sketches (Apache DataSketches) merge map-side, so the pass
     is one scan with a tiny final merge.  At ``lg_config_k`` 14 the relative
     standard error is below 1%, and small counts are exact because the sketch
-    keeps its distinct hashes until it grows past a few thousand.
+    keeps its distinct hashes until it grows past a few thousand.  The sketch
+    skips empty text, so every value gets a character in front.
     """
     def est(c):
+        c = F.concat(F.lit("="), c.cast("string"))
         return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k)).cast("double")
 
     group_key = F.when(

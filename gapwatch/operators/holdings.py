@@ -25,24 +25,20 @@ def project_library(tvshow: DataFrame) -> DataFrame:
     )
 
 
+def season_shows(library: Library) -> DataFrame:
+    """Library seasons with their shows: id_season, id_show, title, series_id."""
+    seasons = library.seasons.select(F.col("idSeason").alias("id_season"), F.col("idShow").alias("id_show"))
+    return seasons.join(project_library(library.tvshow), "id_show")
+
+
 def held_episodes(library: Library) -> DataFrame:
     """Held episode rows: episodeview -> seasons -> tvshow, inner joins.
 
     The show is reached through ``seasons.idShow``; repeated episode rows stay
-    repeated and rows that reach no show are dropped.  Both dimension joins
-    are equi-joins; adaptive execution broadcasts a side only when its measured
-    size is under the broadcast threshold and otherwise sort-merges.
+    repeated and rows that reach no show are dropped.  Seasons and shows, both
+    small, are joined first, so the episode rows meet one join, on the season.
     """
-    ep = library.episodeview.select(
-        F.col("idSeason").alias("id_season"), F.col("c12").alias("season"), F.col("c13").alias("episode"),
-    )
-    seasons = library.seasons.select(F.col("idSeason").alias("id_season"), F.col("idShow").alias("id_show"))
-    shows = project_library(library.tvshow)
-    return (
-        ep.join(seasons, "id_season", "inner")
-        .join(shows, "id_show", "inner")
-        .select(*HELD_COLUMNS)
-    )
+    return held_episodes_with_ids(library).select(*HELD_COLUMNS)
 
 
 def held_episodes_with_ids(library: Library) -> DataFrame:
@@ -51,11 +47,7 @@ def held_episodes_with_ids(library: Library) -> DataFrame:
         F.col("idEpisode").alias("id_episode"), F.col("idSeason").alias("id_season"),
         F.col("c12").alias("season"), F.col("c13").alias("episode"),
     )
-    seasons = library.seasons.select(F.col("idSeason").alias("id_season"), F.col("idShow").alias("id_show"))
-    shows = project_library(library.tvshow)
-    return ep.join(seasons, "id_season", "inner").join(shows, "id_show", "inner").select(
-        *HELD_COLUMNS, "id_episode",
-    )
+    return ep.join(season_shows(library), "id_season").select(*HELD_COLUMNS, "id_episode")
 
 
 def parse_numbers(held: DataFrame) -> DataFrame:
