@@ -180,7 +180,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     base = [F.transform(F.filter(matches(text, pattern, HINTS[kind]), is_valid(kind)), as_span(kind)) for kind, pattern in PATTERNS.items()]
     found = staged(documents.select("doc_id", F.concat(*base).alias("base"), judged_candidates(text).alias("candidates")), "spans")
     tables = train_classifier(found)
-    added = F.filter("candidates", lambda x: is_credential(tables, x) & ~F.exists("base", lambda b: (b.start < x.end) & (x.start < b.end)))
+    added = F.filter("candidates", lambda x: is_credential(tables, x))
     return found.select("doc_id", F.array_sort(F.concat("base", F.transform(added, as_span("secret")))).alias("spans"))
 
 

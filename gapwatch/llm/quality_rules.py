@@ -32,11 +32,11 @@ SAMPLE = 20_000
 THRESHOLDS = 7
 # What the rules may ask about, as shares of a document's words, lines or characters.
 MEASURES = {
-    "symbols": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "capital_runs": F.col("n_capital_runs") / F.greatest("n_words", F.lit(1)),
-    "repeated_words": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
+    "symbols": "n_symbols / greatest(n_words, 1)",
+    "capital_runs": "n_capital_runs / greatest(n_words, 1)",
+    "repeated_words": "n_repeat_words / greatest(n_words, 1)",
+    "repeated_lines": "n_dup_lines / greatest(n_lines, 1)",
+    "word_length": "word_chars / greatest(n_words, 1)",
 }
 Rule = tuple[tuple[str, str, float], ...]
 
@@ -84,7 +84,7 @@ def labelled_cells(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, l
     """Thresholds of each measure, and per cell: thresholds exceeded, whether for pruning, good and bad documents."""
     chosen = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull()).select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
     # At most SAMPLE narrow rows are broadcast.
-    rows = measured(documents.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")).select(F.col("document.doc_id").alias("doc_id"), *[m.alias(k) for k, m in MEASURES.items()])
+    rows = measured(documents.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")).select(F.col("document.doc_id").alias("doc_id"), *[F.expr(m).alias(k) for k, m in MEASURES.items()])
     rows = rows.join(F.broadcast(chosen), "doc_id").checkpoint()
     steps = [(i + 1) / (THRESHOLDS + 1) for i in range(THRESHOLDS - 2)] + [0.9, 0.97]
     cuts = {k: sorted(set(v or [])) for k, v in rows.agg(*[F.percentile_approx(k, steps, 1000).alias(k) for k in MEASURES]).first().asDict().items()}
@@ -145,7 +145,8 @@ def rejected_by(rules: list[Rule]) -> Column:
     for i, rule in reversed(list(enumerate(rules))):
         met = F.lit(True)
         for measure, sign, limit in rule:
-            met = met & (MEASURES[measure] > limit if sign == ">" else MEASURES[measure] <= limit)
+            value = F.expr(MEASURES[measure])
+            met = met & (value > limit if sign == ">" else value <= limit)
         verdict = F.when(met, i).otherwise(verdict)
     return verdict
 
