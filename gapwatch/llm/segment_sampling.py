@@ -25,7 +25,6 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,10 +32,8 @@ from gapwatch.llm.common import read_documents, texts
 
 SMOOTHING = 0.5
 SPACE = "▁"
-# A piece holds this sign at its start only, so a text's lattice is a row of small ones.
-UNITS = regex.compile(f"{SPACE}?[^{SPACE}]+|{SPACE}")
 RARE = 1e-6**SMOOTHING
-CHARACTERS = 1 << 19
+CHARACTERS = 1 << 20
 SHADES = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
 
@@ -45,15 +42,22 @@ def chance(*parts: np.ndarray | int) -> np.ndarray:
     x = np.zeros(1, np.uint64)
     for part, shade in zip(parts, SHADES):
         x = (x ^ np.asarray(part).astype(np.uint64)) * shade
-        x = x ^ x >> np.uint64(32)
-    x = x * SHADES[1]
-    return ((x ^ x >> np.uint64(29)) >> np.uint64(11)).astype(np.float64) * 2.0**-53
+        x ^= x >> np.uint64(32)
+    x *= SHADES[1]
+    x ^= x >> np.uint64(29)
+    return (x >> np.uint64(11)) * 2.0**-53
 
 
 def gumbel(u: np.ndarray) -> np.ndarray:
     return -np.log(-np.log(np.clip(u, 1e-300, 1 - 2.0**-53)))
 
 
+def units_of(text: str) -> list[str]:
+    """A piece holds the space sign at its start only, so a text's lattice is a row of small ones."""
+    first, *rest = text.split(SPACE)
+    return ([first] if first else []) + [SPACE + part for part in rest]
+
+
 class Vocabulary:
     """The pieces of a model as a trie in sorted arrays, with their weights."""
 
@@ -119,12 +123,13 @@ class Lattice:
                 onward[:, -1] = 1
             ways = weights[places, :width] * onward
             sums = ways.sum(axis=1)
-            weights[places, :width] = ways / sums[:, None]
+            ways /= sums[:, None]
+            weights[places, :width] = ways
             total[places] = sums
             if rest >= 2 * self.longest and rest % self.longest == 0:
                 # Only ratios matter from here on; long units would leave the range of numbers.
                 total[places[:, None] + depths - 1] /= sums[:, None]
-        self.upto = np.cumsum(weights, axis=1)
+        self.upto = np.cumsum(weights, axis=1, out=weights)
         self.upto[:, -1] = 1
 
     def edges(self, states: np.ndarray, u: np.ndarray) -> np.ndarray:
@@ -229,7 +234,7 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 2
         vocabulary = Vocabulary(model_path)
 
         def group(rows):
-            units = [UNITS.findall(text) for _, text in rows]
+            units = [units_of(text) for _, text in rows]
             lattice = Lattice(vocabulary, list(set().union(*units)))
             sizes = np.array([len(u) for u in units])
             states = np.array([lattice.state[u] for own in units for u in own], np.int64)

@@ -9,6 +9,7 @@ that this takes a fraction of the time of encoding whole texts.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import regex
@@ -16,6 +17,8 @@ from tokenizers import Tokenizer
 
 # The byte-level pre-tokenizer's pattern: contractions, words, numbers, other signs, white space.
 WORD_PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# The same for ASCII texts, which the standard library reads faster.
+ASCII_PIECES = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII)
 # At about 250 bytes a piece, a worker's memo stays near 200 MB.
 MEMO_PIECES = 800_000
 LONGEST_MEMO = 64
@@ -27,6 +30,10 @@ SPELLING = {byte: chr(0x100 + i) for i, byte in enumerate(b for b in range(256)
 _encoders: dict[str, "PieceEncoder"] = {}
 
 
+def word_pieces(text: str) -> list[str]:
+    return (ASCII_PIECES if text.isascii() else WORD_PIECES).findall(text)
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as ``bytes``."""
 
@@ -44,7 +51,7 @@ class PieceEncoder:
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces = WORD_PIECES.findall(text)
+        pieces = word_pieces(text)
         memo = self.memo
         try:
             return b"".join(map(memo.__getitem__, pieces))

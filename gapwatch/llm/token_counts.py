@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gapwatch.llm.common import read_documents, texts
-from gapwatch.llm.subwords import LONGEST_MEMO, MEMO_PIECES, SPELLING, WORD_PIECES, default_tokenizer
+from gapwatch.llm.subwords import LONGEST_MEMO, MEMO_PIECES, SPELLING, default_tokenizer, word_pieces
 
 CHUNK = 1 << 18
 STATES = 200_000
@@ -114,7 +114,7 @@ class TokenCounter:
 
     def count_pieces(self, text: str) -> int:
         """Tokens of a text that begins and ends at piece boundaries."""
-        pieces, counts = WORD_PIECES.findall(text), self.counts
+        pieces, counts = word_pieces(text), self.counts
         try:
             return sum(map(counts.__getitem__, pieces))
         except KeyError:
