@@ -393,4 +393,4 @@ def scheduled_audit_report(spark: SparkSession, tables_dir: str, report_path: st
     """
     current = catalog_snapshot_merge(spark, tables_dir)
     run = audit_plan.audit(_held(spark, tables_dir), current, as_of=as_of, language=language)
-    report.write_report_csv(run, report_path, single_file=True)
+    report.write_report_csv(run, report_path)

@@ -25,7 +25,6 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +37,7 @@ from gapwatch.operators.holdings import (
     held_aggregate,
     pairs_from_aggregate,
 )
+from gapwatch.session import checkpoint_dir
 
 
 class AuditRejected(RuntimeError):
@@ -60,12 +60,6 @@ class AuditResult:
     status: DataFrame
     pairs: DataFrame
     by_language: bool = False
-    cached: DataFrame | None = None
-
-    def unpersist(self) -> None:
-        """Release the cached library aggregate once the outputs are written."""
-        if self.cached is not None:
-            self.cached.unpersist()
 
     # -- group level ---------------------------------------------------
     @property
@@ -240,16 +234,17 @@ def audit_from_aggregates(groups: DataFrame, pairs: DataFrame, catalog: DataFram
     return AuditResult(status=status, pairs=pairs, by_language=by_language)
 
 
-def library_aggregates(held: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(groups, pairs, cached fine aggregate) of held rows, from one scan of the library.
+def library_aggregates(held: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(groups, pairs) of held rows, from one scan of the library.
 
-    Both aggregates roll up the per-(title, season, series id, number) copy
-    counts.  Persisting those (memory, then disk) makes the library scan and
-    joins run once for both; they are a fraction of the held rows, and lost
-    blocks are recomputed from lineage.
+    Both roll up the per-(title, season, series id, number) copy counts, a
+    fraction of the held rows.  Those are checkpointed to the shared folder:
+    the library is scanned and joined once, nothing stays cached, and Spark
+    removes the files when the result is no longer used.
     """
-    fine = held_aggregate(held).persist(StorageLevel.MEMORY_AND_DISK)
-    return groups_from_aggregate(fine), pairs_from_aggregate(fine), fine
+    checkpoint_dir(held.sparkSession)
+    fine = held_aggregate(held).checkpoint()
+    return groups_from_aggregate(fine), pairs_from_aggregate(fine)
 
 
 def audit(held: DataFrame, catalog: DataFrame, *, as_of=None, language: str | None = "en",
@@ -261,7 +256,5 @@ def audit(held: DataFrame, catalog: DataFrame, *, as_of=None, language: str | No
     series_id, language, season and first_aired.  Any table of numbered items
     can be audited by renaming its columns to these.
     """
-    groups, pairs, fine = library_aggregates(held)
-    run = audit_from_aggregates(groups, pairs, catalog, as_of=as_of, language=language, specials=specials)
-    run.cached = fine
-    return run
+    groups, pairs = library_aggregates(held)
+    return audit_from_aggregates(groups, pairs, catalog, as_of=as_of, language=language, specials=specials)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapwatch.functions.formatting import format_missing, format_season_label
@@ -44,31 +44,33 @@ def report_rows(result: DataFrame) -> DataFrame:
     )
 
 
-# Spark's CSV defaults differ from the usual spreadsheet dialect; these give
-# a header line, CRLF line ends, quoting only where needed and doubled quotes.
-CSV_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "lineSep": "\r\n",
-    "emptyValue": "",
-    "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
+def csv_record(*fields) -> Column:
+    """One CSV record: a field is quoted only if it holds a comma, a double quote or a line end."""
+    def field(text):
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(text.isNull(), "").when(text.rlike('[,"\\r\\n]'), quoted).otherwise(text)
 
+    return F.concat_ws(",", *map(field, fields))
 
-def write_report_csv(audit_result, path: str, *, single_file: bool = False) -> None:
-    """Check rejects, then overwrite ``path`` with the report as CSV.
 
-    The reject check runs first, so a failing run leaves any earlier report
-    in place.  ``single_file`` gathers the (small) report into one part file;
-    otherwise the sorted report is written in range order by many tasks.
+def report_records(result: DataFrame) -> DataFrame:
+    """``position, record``: the report's CSV records in order, the header first."""
+    label = format_season_label("season", "local_episodes", "aired_episodes")
+    rows = with_position(result, report_order()).select(
+        (F.col("position") + 1).alias("position"), csv_record(F.col("title"), label, format_missing("missing")).alias("record"))
+    header = result.sparkSession.range(1).select(F.lit(1).cast("bigint").alias("position"), csv_record(*map(F.lit, REPORT_HEADER)).alias("record"))
+    return header.union(rows)
+
+
+def write_report_csv(audit_result, path: str, *, single_file: bool = False) -> DataFrame:
+    """Check rejects, then overwrite ``path`` with the report as CSV; return its records.
+
+    The reject check runs first, so a failing run leaves any earlier report in
+    place.  Many tasks write the report in order: its parts, joined by name, are
+    the file.  ``single_file`` gathers a small report into one part.
     """
     audit_result.ensure_no_rejects()
-    rows = report_rows(audit_result.result)
-    if single_file:
-        rows = rows.coalesce(1)
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    audit_result.unpersist()
+    records = report_records(audit_result.result)
+    ordered = records.coalesce(1) if single_file else records.repartitionByRange("position")
+    ordered.sortWithinPartitions("position").select("record").write.mode("overwrite").text(path, lineSep="\r\n")
+    return records

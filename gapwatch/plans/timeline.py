@@ -154,7 +154,7 @@ def audit_history(held: DataFrame, catalog: DataFrame, dates: list, language: st
     keeps those up to its own count.
     """
     spark = held.sparkSession
-    groups, pairs, _ = library_aggregates(held)
+    groups, pairs = library_aggregates(held)
     aired = aired_counts_at(catalog, dates, language).withColumn("aired_episodes", F.array_max("aired"))
     status = group_status(groups, pairs, aired, carry=("aired",))
     top = AuditResult(status=status, pairs=pairs).result.select(
