@@ -82,11 +82,12 @@ def read_jdbc_library(
         if partition_column is None:
             df = spark.read.jdbc(url, table, properties=props)
         else:
-            # MIN/MAX are pushed down, so the database answers with one row.
-            whole = spark.read.options(**props, pushDownAggregate="true").jdbc(url, table)
-            key = next(c for c in whole.columns if c.lower() == partition_column.lower())
-            bounds = whole.agg(F.min(key), F.max(key)).first()
-            lo, hi = bounds[0], bounds[1]
+            # The database answers with one row; the key column itself is not fetched.
+            columns = spark.read.jdbc(url, table, properties=props).columns
+            key = next(c for c in columns if c.lower() == partition_column.lower())
+            quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(key)
+            query = f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) bounds"
+            lo, hi = spark.read.jdbc(url, query, properties=props).first()
             if lo is None:
                 df = spark.read.jdbc(url, table, properties=props)
             else:
