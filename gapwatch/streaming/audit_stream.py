@@ -3,10 +3,11 @@
 The audit depends on the held rows only through two additive aggregates
 (per-group counts with the smallest series id, and per-pair number copies;
 see :mod:`gapwatch.plans.audit`).  Each micro-batch joins its new rows to the
-library's seasons and shows, folds their aggregates into the previous
-version, and re-derives the result and reject tables from the folded
-aggregates -- which are far smaller than the rows.  Groups that become
-complete drop out because the result is re-derived, not appended to.
+library's seasons and shows and folds their aggregates into the previous
+version.  The result and reject tables are derived from the folded
+aggregates, which are far smaller than the rows, after the last batch: so they
+always follow the catalog, date and language of the call, and groups that
+became complete drop out.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch import schemas
-from gapwatch.operators.holdings import group_aggregates, held_episodes, pair_numbers
+from gapwatch.operators.holdings import group_aggregates, held_episodes, pair_numbers, season_shows
 from gapwatch.plans.audit import audit_from_aggregates
 from gapwatch.sources.library import Library
-from gapwatch.streaming.common import file_stream, run_to_end
+from gapwatch.streaming.common import file_stream, run_to_end, state_folder
 from gapwatch.streaming.versioned import VersionedTables
 
 GROUPS_SCHEMA = "title STRING, season STRING, local_episodes BIGINT, series_id STRING"
@@ -43,6 +44,8 @@ def stream_audit(spark: SparkSession, tvshow: DataFrame, seasons: DataFrame, epi
                  catalog: DataFrame, root: str, *, as_of, language: str = "en",
                  files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
     """Run the streaming audit to the end of the available files; return (result, rejects)."""
+    shows = season_shows(Library(tvshow=tvshow, seasons=seasons, episodeview=None))
+    root = state_folder(spark, root, episodes_path, shows)
     tables = VersionedTables(spark, os.path.join(root, "tables"))
     empty_groups = spark.createDataFrame([], GROUPS_SCHEMA)
     empty_pairs = spark.createDataFrame([], PAIRS_SCHEMA)
@@ -54,18 +57,12 @@ def stream_audit(spark: SparkSession, tvshow: DataFrame, seasons: DataFrame, epi
         prev_pairs = empty_pairs if prev is None else tables.read("pairs", prev)
         tables.write("groups", batch_id, fold_groups(prev_groups, group_aggregates(held)))
         tables.write("pairs", batch_id, fold_pairs(prev_pairs, pair_numbers(held)))
-        run = audit_from_aggregates(
-            tables.read("groups", batch_id), tables.read("pairs", batch_id), catalog,
-            as_of=as_of, language=language,
-        )
-        tables.write("result", batch_id, run.result)
-        tables.write("rejects", batch_id, run.rejects)
         tables.commit(batch_id)
 
     stream = file_stream(spark, episodes_path, schemas.EPISODEVIEW, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(apply_batch), os.path.join(root, "progress"))
     last = tables.latest()
-    if last is None:
-        run = audit_from_aggregates(empty_groups, empty_pairs, catalog, as_of=as_of, language=language)
-        return run.result, run.rejects
-    return tables.read("result", last), tables.read("rejects", last)
+    groups = empty_groups if last is None else tables.read("groups", last)
+    pairs = empty_pairs if last is None else tables.read("pairs", last)
+    run = audit_from_aggregates(groups, pairs, catalog, as_of=as_of, language=language)
+    return run.result, run.rejects

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapwatch import schemas
 from gapwatch.operators.changes import CATALOG_COLUMNS, live_rows, merge_changes
-from gapwatch.streaming.common import file_stream, run_to_end
+from gapwatch.streaming.common import file_stream, run_to_end, state_folder
 from gapwatch.streaming.versioned import VersionedTables
 
 
@@ -26,8 +26,10 @@ def stream_merge_changes(spark: SparkSession, snapshot: DataFrame, changes_path:
     """Merge the change files under ``changes_path`` into ``snapshot``; return the current table.
 
     ``root`` holds the table versions and the stream's progress; running the
-    function again resumes where the last run stopped.
+    function again resumes where the last run stopped, or starts over if the
+    snapshot or a change file already read was replaced.
     """
+    root = state_folder(spark, root, changes_path, snapshot)
     tables = VersionedTables(spark, os.path.join(root, "tables"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gapwatch import schemas
 from gapwatch.operators.changes import CHANGE_COLUMNS
-from gapwatch.streaming.common import file_stream, run_to_end
+from gapwatch.streaming.common import file_stream, run_to_end, state_folder
 
 
 def utc_date(ts) -> "F.Column":
@@ -34,6 +34,7 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 def stream_change_volume(spark: SparkSession, changes_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Run to the end of the available change files; return (change_date, op, changes, episodes)."""
+    root = state_folder(spark, root, changes_path)
     store = os.path.join(root, "distinct_changes")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -42,8 +43,10 @@ def stream_change_volume(spark: SparkSession, changes_path: str, root: str, file
         )
         stored = _stored(spark, store)
         if stored is not None:
-            days = rows.select("change_date").distinct()
-            stored = stored.join(days, "change_date", "left_semi")
+            # A list of days, so that the scan skips the folders of all others.
+            days = [r.change_date for r in rows.select("change_date").distinct().collect()]
+            touched = F.col("change_date").isin([d for d in days if d is not None])
+            stored = stored.where(touched | F.col("change_date").isNull() if None in days else touched)
             same = [rows[c].eqNullSafe(stored[c]) for c in CHANGE_COLUMNS]
             cond = same[0]
             for c in same[1:]:

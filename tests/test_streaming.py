@@ -19,6 +19,7 @@ from gapwatch import schemas
 from gapwatch.operators.changes import CATALOG_COLUMNS, merge_changes
 from gapwatch.operators.holdings import held_episodes
 from gapwatch.plans.audit import audit
+from gapwatch.sources.library import Library
 from gapwatch.streaming.audit_stream import stream_audit
 from gapwatch.streaming.catalog_merge import stream_merge_changes
 from gapwatch.streaming.change_volume import stream_change_volume
@@ -148,3 +149,32 @@ def test_stream_change_volume(spark, tmp_path):
     want = df.groupBy(F.to_date("changed_at").alias("change_date"), "op").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("episode_id").alias("episodes"))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_streams_start_over_when_an_input_is_replaced(spark, tmp_path):
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "state")
+    snapshot = spark.createDataFrame(snapshot_rows(), schemas.CATALOG_EPISODES)
+    for seed, rows in [(1, snapshot), (2, snapshot), (2, snapshot.where("episode_id > 9"))]:
+        changes = made_up_changes(seed=seed)
+        write_chunks(changes, schemas.CATALOG_CHANGES, feed, 2)
+        df = spark.createDataFrame(changes, schemas.CATALOG_CHANGES)
+        got = stream_merge_changes(spark, rows, feed, root)
+        assert spark_rows(got) == spark_rows(merge_changes(rows, df).select(*CATALOG_COLUMNS))
+        volume = stream_change_volume(spark, feed, root + "_volume")
+        assert volume.agg(F.sum("changes")).first()[0] == df.distinct().count()
+
+
+def test_stream_audit_follows_date_catalog_and_library(spark, tmp_path):
+    lib, cat = frames(spark)
+    feed, root = str(tmp_path / "episodes"), str(tmp_path / "state")
+    write_chunks([tuple(r) for r in lib.episodeview.collect()], schemas.EPISODEVIEW, feed, 1)
+    renamed = lib.tvshow.withColumn("c00", F.concat("c00", F.lit(" (new)")))
+    for tvshow, catalog, as_of in [
+        (lib.tvshow, cat, AS_OF), (lib.tvshow, cat, dt.date(2001, 1, 1)),
+        (lib.tvshow, cat.where("episode_number < 3"), AS_OF), (renamed, cat, AS_OF),
+    ]:
+        result, rejects = stream_audit(spark, tvshow, lib.seasons, feed, catalog, root, as_of=as_of)
+        batch = audit(held_episodes(Library(tvshow, lib.seasons, lib.episodeview)), catalog, as_of=as_of)
+        assert spark_rows(result) == spark_rows(batch.result)
+        assert spark_rows(rejects) == spark_rows(batch.rejects)
+    assert sorted(n for n in os.listdir(root) if n.startswith("state-")) == ["state-0", "state-1"]
