@@ -163,3 +163,10 @@ def test_segmentations_are_distinct_and_spell_the_text(odd_documents, no_documen
     plain = {i: model.decode(model.encode(t or "")) for i, t in ODD}
     assert all(r.text == plain[r.doc_id] for r in decode_segmentations(rows, PIECES).collect())
     assert sample_segmentations(no_documents, PIECES).count() == 0
+
+
+def test_every_document_gets_three_segmentations(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(PIECES))
+    spark.createDataFrame([(1, "A plain text of a few words."), (2, "another text")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sampling.document_segmentations(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.sample) for r in rows) == Counter((i, n) for i in (1, 2) for n in range(3))
