@@ -160,12 +160,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, radius: int =
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
-    """One document of every near-duplicate class: the one with the smallest ``doc_id``, all columns as they were."""
-    classes = near_duplicates(documents, shingle_words, radius)
-    chosen = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("chosen")).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
-    kept = documents.join(chosen, documents.doc_id.eqNullSafe(chosen.chosen), "left_semi")
-    # Rows may share an id; then one of them stays.
-    return kept if chosen.where("rows > 1").isEmpty() else kept.dropDuplicates(["doc_id"])
+    """One document of every near-duplicate class: the one with the smallest ``doc_id``, all columns as they were.
+
+    Different texts may share a ``doc_id`` or have none, so a document is known by its id and its text's digest.
+    """
+    text = F.coalesce("text", F.lit(""))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.md5(text.cast("binary")).alias("digest"))
+    classes = near_duplicates(documents.select(key.alias("doc_id"), "text"), shingle_words, radius)
+    chosen = classes.where("doc_id = component_id").groupBy(F.col("doc_id").alias("chosen")).agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    kept = documents.join(chosen, key == chosen.chosen, "left_semi")
+    if chosen.where("rows > 1").isEmpty():
+        return kept
+    # Rows with the same id and text; one of them stays.
+    named = kept.select(F.struct(*documents.columns).alias("document"), key.alias("key"))
+    return named.dropDuplicates(["key"]).select("document.*")
 
 
 def simhash_classes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -138,3 +138,11 @@ def test_near_duplicates_of_odd_documents(odd_documents, no_documents):
     assert kept.columns == odd_documents.columns
     assert Counter(r.doc_id for r in kept.collect()) == Counter(set(classes.values()))
     assert near_duplicates(no_documents).count() == 0 and keep_one_of_each(no_documents).count() == 0
+
+
+def test_different_texts_that_share_an_id_are_kept(spark):
+    # Made up: ids that are missing, or given to two texts.
+    rows = [(None, "one two three four five"), (None, "six seven eight nine ten"), (None, "red green blue white black"), (None, "red green blue white black"),
+            (4, "north south east west up"), (4, "spring summer autumn winter again"), (3, "spring summer autumn winter again"), (5, "one two three four five")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, rows[0][1]), rows[1], rows[2], rows[4], rows[6]])
