@@ -1,8 +1,9 @@
 """Personal data in documents: fixed patterns, and credentials found by weak supervision.
 
 Emails, IP addresses, payment cards and phone numbers follow fixed patterns with
-checks.  Credentials have no fixed form, so labelers vote on every candidate, a
-long run of mixed letters and digits: known formats, words of a gazetteer before
+checks.  Credentials have no fixed form, so labelers vote on every candidate, which
+is a long run of mixed letters and digits, or any value assigned to a word of a
+gazetteer such as ``password``: known formats, words of the gazetteer before
 it, the signs around it, and how it mixes letters and digits.  None is certain.
 Expectation-maximisation estimates from all votes together how reliable each
 labeler is, and with that how likely each kind of candidate is a credential.
@@ -37,10 +38,15 @@ PATTERNS = {
 # What a text must hold for a pattern to be worth trying.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20-]{12}", "phone": r"\+[0-9]"}
 KINDS = [*PATTERNS, "secret"]
-CANDIDATE = r"(?<![A-Za-z0-9_/+-])(?=[0-9_/+-]*+[A-Za-z])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+"
-CANDIDATE_HINT = r"[0-9][A-Za-z0-9_/+-]{7}|[A-Za-z0-9_/+-]{7}[0-9]"
 CONTEXT = 24
-GAZETTEER = r"(?i)\b(token|password|passwd|pwd|secret|api_?key|access_?key|private_?key|auth|bearer|credential)s?\b"
+GAZETTEER = r"\b(?i:token|password|passwd|pwd|secret|api_?key|access_?key|private_?key|auth|bearer|credential)(?i:s?)\b"
+# The cheap look back comes first.  A quoted value ends at its quote, another at white space or a separator.
+ASSIGNED = (
+    r"(?<=[\s=:\"'])(?<=[=:]\s{0,3}[\"']?)(?<=" + GAZETTEER + r"[\"']?\s{0,3}[=:]{1,2}\s{0,3}[\"']?)"
+    r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|[^\s\"',;&<>=:][^\s\"',;&<>]*(?<![.:)\]}]))")
+RUN = r"(?<![A-Za-z0-9_/+-])(?=[0-9_/+-]*+[A-Za-z])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{16,}+"
+CANDIDATE = f"{ASSIGNED}|{RUN}"
+CANDIDATE_HINT = r"[0-9][A-Za-z0-9_/+-]{7}|[A-Za-z0-9_/+-]{7}[0-9]|[=:](?<=" + GAZETTEER + r"[\"']?\s{0,3}[=:])"
 LABELERS = ["format", "gazetteer", "signs", "mixture"]
 FEATURES = ["length", "alphabet", "before"]
 BLOCK = 64
@@ -137,7 +143,10 @@ def estimate_likelihoods(counts: list[dict], rounds: int = 50) -> list[float]:
 
 
 def class_tables(counts: list[dict], likely: list[float], columns: list[str]) -> dict:
-    """Log-odds that each value of each column, and a candidate at all, speaks for a credential."""
+    """Log-odds that each value of each column, and a candidate at all, speaks for a credential.
+
+    Both sides are smoothed towards a value's share of all candidates, so that being rare speaks for neither.
+    """
     yes, no = (sum(r["n"] * p for r, p in zip(counts, side)) for side in (likely, [1 - p for p in likely]))
     tables = {"": {None: log((yes + 1) / (no + 1))}}
     for column in columns:
@@ -145,7 +154,8 @@ def class_tables(counts: list[dict], likely: list[float], columns: list[str]) ->
         tables[column] = {}
         for value in values:
             own = [(r["n"], p) for r, p in zip(counts, likely) if r[column] == value]
-            tables[column][value] = log((sum(n * p for n, p in own) + 1) / (yes + len(values))) - log((sum(n * (1 - p) for n, p in own) + 1) / (no + len(values)))
+            usual = len(values) * sum(n for n, _ in own) / (yes + no)
+            tables[column][value] = log((sum(n * p for n, p in own) + usual) / (yes + len(values))) - log((sum(n * (1 - p) for n, p in own) + usual) / (no + len(values)))
     return tables
 
 

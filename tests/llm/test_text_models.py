@@ -121,6 +121,22 @@ def test_personal_data_spans(spark):
     assert texts[103] == 'set token = "<secret>" then go' and texts[7] == PERSONAL[6][1]
 
 
+def test_values_assigned_to_credential_words_are_found(spark):
+    # Made up: these passwords open nothing.
+    short = {
+        1: ('password = "Summer2024" is set', "Summer2024"), 2: ("PWD=dragon; next", "dragon"), 3: ("{'secret': 'correct horse battery'}", "correct horse battery"),
+        4: ("the password: Ab!9x. Then", "Ab!9x"), 5: ("a password is needed = always", None), 6: ('password = "" and then', None),
+    }
+    rows = [(i, text) for i, (text, _) in short.items()] + PERSONAL[8:] + [(500 + i, f"see /pages/some-long-title-{i} there") for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end) for s in r.spans if KINDS[s.kind] == "secret"] for r in find_personal_data(documents).collect()}
+    texts = {r.doc_id: r.text for r in redact(documents).collect()}
+    for i, (text, value) in short.items():
+        assert [text[a:b] for a, b in found[i]] == ([value] if value else [])
+        assert texts[i] == (text.replace(value, "<secret>") if value else text)
+    assert not any(found[500 + i] for i in range(60)) and all(len(found[100 + i]) == 1 for i in range(40))
+
+
 def test_personal_data_in_odd_documents(odd_documents, no_documents):
     assert find_personal_data(odd_documents).count() == len(ODD)
     assert redact(odd_documents).columns == odd_documents.columns
