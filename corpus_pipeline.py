@@ -25,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a clear language among those that the documents are labelled with."""
+    """Drop documents whose words are in no clear language among those that the documents are labelled with."""
     return keep_known_languages(docs, fit(training_runs(docs, F.lit(True))))
 
 

@@ -172,16 +172,24 @@ def training_runs(documents: DataFrame, may_learn: Column) -> list[tuple[str, st
     return [(r.lang, r.run) for r in sorted(rows, key=lambda r: (r.lang, r.doc_id, r.run))]
 
 
-def tagged_batch(model: Model, text: pa.Array) -> tuple[list[str], np.ndarray]:
-    """The language of each text, and its share among the text's words."""
+def tagged_batch(model: Model, text: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The language of each text, its share among the text's words, and how certain the words' own languages are.
+
+    The certainty is the mean of each word's largest probability, so it is high for a clean text in several languages.
+    """
     scores = [model.scores(t.as_py() or "") for t in text]
     lengths = np.array([len(x) for x in scores], np.int64)
     marginals, _ = forward_backward(np.concatenate([np.empty((0, len(model.languages)), np.float32), *scores]), lengths, model.steps)
-    sums, ends = np.concatenate([np.zeros((1, len(model.languages))), np.cumsum(marginals, axis=0)]), np.cumsum(lengths)
-    shares = (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)[:, None]
+    ends = np.cumsum(lengths)
+
+    def means(values: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([np.zeros((1, values.shape[1])), np.cumsum(values, axis=0)])
+        return (sums[ends] - sums[ends - lengths]) / np.maximum(lengths, 1)[:, None]
+
+    shares, certainty = means(marginals), means(marginals.max(axis=1, initial=0, keepdims=True))[:, 0]
     known = (lengths > 0) & bool(model.languages)
     names = [model.languages[row.argmax()] if k else UNKNOWN for row, k in zip(shares, known)]
-    return names, np.where(known, np.clip(shares.max(axis=1, initial=0), 0, 1), 0.0)
+    return names, *(np.where(known, np.clip(x, 0, 1), 0.0) for x in (shares.max(axis=1, initial=0), certainty))
 
 
 def tag_languages(documents: DataFrame, model: Model) -> DataFrame:
@@ -190,21 +198,24 @@ def tag_languages(documents: DataFrame, model: Model) -> DataFrame:
 
     def tagged(batches):
         for batch in batches:
-            names, scores = tagged_batch(shared.value, batch.column(1))
+            names, scores, _ = tagged_batch(shared.value, batch.column(1))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(scores)], ["doc_id", "lang_pred", "score"])
 
     rows = texts(documents)
     return rows.mapInArrow(tagged, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
 
 
-def keep_known_languages(documents: DataFrame, model: Model, least_score: float = 0.5) -> DataFrame:
-    """The documents of which one known language has at least ``least_score``, all columns as they were."""
+def keep_known_languages(documents: DataFrame, model: Model, least_certainty: float = 0.5) -> DataFrame:
+    """The documents whose words have known languages with at least ``least_certainty``, all columns as they were.
+
+    A text may switch between languages as long as it is clear which words are in which.
+    """
     shared, at = documents.sparkSession.sparkContext.broadcast(model), documents.columns.index("text")
 
     def kept(batches):
         for batch in batches:
-            names, scores = tagged_batch(shared.value, batch.column(at))
-            yield batch.filter(pa.array((np.array(names, object) != UNKNOWN) & (scores >= least_score), pa.bool_()))
+            names, _, certainty = tagged_batch(shared.value, batch.column(at))
+            yield batch.filter(pa.array((np.array(names, object) != UNKNOWN) & (certainty >= least_certainty), pa.bool_()))
 
     return documents.mapInArrow(kept, documents.schema)
 

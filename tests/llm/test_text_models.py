@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gapwatch.llm import segment_sampling as sampling
-from gapwatch.llm.language_tagging import fit, forward_backward, keep_known_languages, tag_languages
+from gapwatch.llm.language_tagging import Model, fit, forward_backward, keep_known_languages, tag_languages
 from gapwatch.llm.personal_data import KINDS, PATTERNS, find_personal_data, redact
 from gapwatch.llm.quality_rules import judge_documents, keep_good, learn_rules, measured
 from gapwatch.llm.segment_sampling import Lattice, Vocabulary, best_segmentations, decode_segmentations, sample_segmentations
@@ -84,6 +84,17 @@ def test_languages_of_held_out_documents(spark, data_root, odd_documents, no_doc
     assert tag_languages(no_documents, model).count() == 0 and tag_languages(odd_documents, fit([])).count() == len(ODD)
 
 
+def test_clean_texts_in_several_languages_are_kept(spark):
+    parts = {"en": "the cat and the dog with this house", "de": "der hund und die katze nicht das haus", "es": "el perro y los gatos con una casa"}
+    model = fit([(language, part) for language, part in parts.items()] * 20)
+    mixed = " ".join(f"{part} {part}" for part in parts.values())
+    documents = spark.createDataFrame([(1, mixed), (2, parts["en"])], "doc_id long, text string")
+    assert {r.doc_id: r.score for r in tag_languages(documents, model).collect()}[1] < 0.5
+    assert keep_known_languages(documents, model).count() == 2
+    # A model without weights leaves every word's language open.
+    assert keep_known_languages(documents, Model(["de", "en", "es"])).count() == 0
+
+
 # Made up: none of these belongs to anybody.
 PERSONAL = [
     (1, "Ask a.b@mail.example.org or x@y, now."), (2, "call +1 (017) 555-7713 or +12 3"), (3, "host 10.1.2.3 not 10.1.2.300"),
