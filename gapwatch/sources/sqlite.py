@@ -1,15 +1,17 @@
-"""A Spark data source over a single-file SQLite library database.
+"""A Spark data source over a SQLite library database in one file or several.
 
 Each relation is split into key ranges (``partitionColumn`` between its
 minimum and maximum, plus one partition for NULL keys), and every range is
 read by its own task with the standard-library ``sqlite3`` module, so the
-file must sit where every executor can read it.  The file is opened
+file must sit where every executor can read it.  Of a library in several files,
+each with all relations, every file is read by its own task.  Files are opened
 read-only through a ``mode=ro`` URI and never changed.  Only the requested
 columns are selected.
 """
 
 from __future__ import annotations
 
+import json
 import sqlite3
 import sys
 from urllib.parse import quote
@@ -33,35 +35,38 @@ def _ident(name: str) -> str:
 
 
 class KeyRange(InputPartition):
-    def __init__(self, lo: int | None, hi: int | None, nulls: bool = False):
-        self.lo, self.hi, self.nulls = lo, hi, nulls
+    def __init__(self, path: str, lo: int | None = None, hi: int | None = None, nulls: bool = False):
+        self.path, self.lo, self.hi, self.nulls = path, lo, hi, nulls
 
 
 class SqliteReader(DataSourceReader):
     def __init__(self, options: dict, schema: StructType):
-        self.path = options["path"]
+        self.paths = json.loads(options["paths"])
         self.table = options["table"]
         self.key = options.get("partitionColumn")
         self.n = max(1, int(options.get("numPartitions", "8")))
         self.schema = schema
 
     def partitions(self):
-        con = _connect(self.path)
+        if len(self.paths) != 1:
+            return [KeyRange(path) for path in self.paths]
+        path = self.paths[0]
+        con = _connect(path)
         try:
             if self.key is None:
                 con.execute(f"SELECT 1 FROM {_ident(self.table)} LIMIT 1").fetchall()
-                return [KeyRange(None, None)]
+                return [KeyRange(path)]
             lo, hi = con.execute(
                 f"SELECT MIN({_ident(self.key)}), MAX({_ident(self.key)}) FROM {_ident(self.table)}"
             ).fetchone()
         finally:
             con.close()
-        parts = [KeyRange(None, None, nulls=True)]
+        parts = [KeyRange(path, nulls=True)]
         if lo is not None:
             step = max(1, -(-(int(hi) - int(lo) + 1) // self.n))
             start = int(lo)
             while start <= int(hi):
-                parts.append(KeyRange(start, start + step))
+                parts.append(KeyRange(path, start, start + step))
                 start += step
         return parts
 
@@ -69,9 +74,9 @@ class SqliteReader(DataSourceReader):
         cols = ", ".join(_ident(f.name) for f in self.schema.fields)
         sql = f"SELECT {cols} FROM {_ident(self.table)}"
         args: tuple = ()
-        if self.key is not None and partition.nulls:
+        if partition.nulls:
             sql += f" WHERE {_ident(self.key)} IS NULL"
-        elif self.key is not None:
+        elif partition.lo is not None:
             sql += f" WHERE {_ident(self.key)} >= ? AND {_ident(self.key)} < ?"
             args = (partition.lo, partition.hi)
         casts = []
@@ -82,7 +87,7 @@ class SqliteReader(DataSourceReader):
                 casts.append(lambda v: v if v is None else int(v))
             else:
                 casts.append(lambda v: v)
-        con = _connect(self.path)
+        con = _connect(partition.path)
         try:
             for row in con.execute(sql, args):
                 yield tuple(c(v) for c, v in zip(casts, row))
@@ -91,7 +96,7 @@ class SqliteReader(DataSourceReader):
 
 
 class LibrarySqliteDataSource(DataSource):
-    """``spark.read.format("library_sqlite")`` with options path, table, partitionColumn, numPartitions."""
+    """``spark.read.format("library_sqlite")`` with options paths (a JSON list), table, partitionColumn, numPartitions."""
 
     @classmethod
     def name(cls):
@@ -104,8 +109,9 @@ class LibrarySqliteDataSource(DataSource):
         return SqliteReader(self.options, schema)
 
 
-def read_sqlite_library(spark: SparkSession, path: str, num_partitions: int = 8) -> Library:
-    """Read the three library relations from a SQLite file every executor can reach."""
+def read_sqlite_library(spark: SparkSession, path: str | list[str], num_partitions: int = 8) -> Library:
+    """Read the three library relations from a SQLite file, or a list of them, that every executor can reach."""
+    paths = json.dumps([path] if isinstance(path, str) else path)
     # Ship the reader classes to the Python workers by value, so executors
     # need no installed copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -114,7 +120,7 @@ def read_sqlite_library(spark: SparkSession, path: str, num_partitions: int = 8)
     def read(table, schema, key):
         return (
             spark.read.format("library_sqlite").schema(schema)
-            .option("path", path).option("table", table).option("partitionColumn", key)
+            .option("paths", paths).option("table", table).option("partitionColumn", key)
             .option("numPartitions", str(num_partitions)).load()
         )
 
