@@ -135,13 +135,16 @@ def edited(text: str, following: str) -> str:
 
 
 def fingerprint_likeness(documents: DataFrame) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they and the next document's are."""
+    """Fingerprints of every document and of an edited copy, and how alike they and the next document's are.
 
-    def compare(doc_id, text, hashes, following, following_hashes):
+    ``positions`` says where in the document each hash of its fingerprint begins.
+    """
+
+    def compare(doc_id, text, hashes, positions, following, following_hashes):
         other = edited(text, following)
         changed = winnow(other)[0]
         return (doc_id, len(text), hashlib.sha256(other.encode()).hexdigest(), written(hashes), written(changed),
-                likeness(hashes, changed), likeness(hashes, following_hashes))
+                likeness(hashes, changed), likeness(hashes, following_hashes), positions)
 
     def compared(batches):
         held = None
@@ -149,17 +152,18 @@ def fingerprint_likeness(documents: DataFrame) -> DataFrame:
             out = []
             for doc_id, text, copied in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 text = text.as_py()
-                hashes = winnow(text)[0]
+                hashes, positions = winnow(text)
                 if held:
                     out.append(compare(*held, text, hashes))
-                held = None if copied else (doc_id, text, hashes)
+                held = None if copied else (doc_id, text, hashes, positions)
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "positions"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
     return with_next_document(documents).mapInArrow(
-        compared, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
+        compared, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+        "near_edited double, near_next double, positions array<bigint>")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gapwatch.llm import simhash_dedup, winnowing
 from gapwatch.llm.sharding import shard_documents
 from gapwatch.llm.simhash_dedup import covering_masks, finer_masks, keep_one_of_each, near_duplicates, near_links, signed, simhash
-from gapwatch.llm.winnowing import GRAM, WINDOW, edited, fingerprint_likeness, gram_hashes, winnow
+from gapwatch.llm.winnowing import GRAM, WINDOW, edited, fingerprint_documents, fingerprint_likeness, gram_hashes, winnow
 from tests.llm.samples import ODD
 
 
@@ -76,6 +76,13 @@ def test_each_document_is_compared_with_the_next(odd_documents, no_documents):
     assert fingerprint_likeness(no_documents).count() == 0
 
 
+def test_fingerprints_come_with_their_positions(odd_documents):
+    kept = Counter((i, *map(tuple, zip(*winnow_slowly(t)))) if t else (i, (), ()) for i, t in ODD)
+    assert Counter((r.doc_id, tuple(r.hashes), tuple(r.positions)) for r in fingerprint_documents(odd_documents).collect()) == kept
+    rows = fingerprint_likeness(odd_documents).collect()
+    assert Counter((r.doc_id, tuple(int(r.fingerprint[i : i + 8], 16) for i in range(0, len(r.fingerprint), 8)), tuple(r.positions)) for r in rows) == kept
+
+
 def test_simhash_counts_every_shingle():
     words = "the quick The quick brown the quick the quick brown".lower().split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i : i + 4]), 42) for i in range(len(words) - 3)]
