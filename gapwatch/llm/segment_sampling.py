@@ -27,6 +27,8 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from gapwatch.llm.common import read_documents, texts
 
@@ -274,17 +276,20 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 3
 
 
 def decode_segmentations(segmentations: DataFrame, model_path: str) -> DataFrame:
-    """``doc_id, sample, text``: the text that each segmentation spells."""
+    """``segmentations`` with the ``text`` that each one spells."""
+    at = segmentations.columns.index("ids")
 
     def decoded(batches):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         for batch in batches:
-            spelled = [model.decode(ids) for ids in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(spelled, pa.string())], ["doc_id", "sample", "text"])
+            spelled = [model.decode(ids.values.to_numpy().tolist()) for ids in batch.column(at)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled, pa.string())], [*batch.schema.names, "text"])
 
-    return segmentations.select("doc_id", "sample", "ids").mapInArrow(decoded, "doc_id bigint, sample int, text string")
+    return segmentations.mapInArrow(decoded, StructType([*segmentations.schema, StructField("text", StringType())]))
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Three distinct sampled segmentations of every document."""
-    return sample_segmentations(read_documents(spark, tables_dir), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Three distinct sampled segmentations of every document, each with the digest of the text that it spells."""
+    model_path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    spelled = decode_segmentations(sample_segmentations(read_documents(spark, tables_dir), model_path), model_path)
+    return spelled.withColumn("text_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")

@@ -1,5 +1,6 @@
 """Quality rules, languages, personal data and sampled segmentations."""
 
+import hashlib
 import math
 import os
 import re
@@ -197,3 +198,5 @@ def test_every_document_gets_three_segmentations(spark, tmp_path, monkeypatch):
     spark.createDataFrame([(1, "A plain text of a few words."), (2, "another text")], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     rows = sampling.document_segmentations(spark, str(tmp_path)).collect()
     assert Counter((r.doc_id, r.sample) for r in rows) == Counter((i, n) for i in (1, 2) for n in range(3))
+    digests = {1: hashlib.sha256(b"A plain text of a few words.").hexdigest(), 2: hashlib.sha256(b"another text").hexdigest()}
+    assert all(r.text_sha256 == digests[r.doc_id] for r in rows)
