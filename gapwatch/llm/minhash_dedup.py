@@ -124,7 +124,7 @@ def links_of_lists(lists: DataFrame, links) -> DataFrame:
                 found = np.array(links(members.values), np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(found[:, k])) for k in (0, 1)], ["a", "b"])
 
-    return lists.select("members").mapInArrow(unfolded, "a binary, b binary").distinct()
+    return lists.select("members").mapInArrow(unfolded, "a binary, b binary").distinct().checkpoint()
 
 
 def in_blocks(rows: DataFrame, key: str, size: str, most: int, *columns: str) -> DataFrame:
@@ -159,7 +159,10 @@ def candidate_links(sets: DataFrame, percent: int, least_equal: int) -> DataFram
 
 
 def confirmed_links(documents: DataFrame, groups: DataFrame, percent: int, shingle_words: int) -> DataFrame:
-    """Links between sets of one group (``text_key, set_key, n_shingles, component``) that overlap by ``percent``."""
+    """Links between sets of one group (``chosen, set_key, n_shingles, component``) that overlap by ``percent``.
+
+    ``chosen`` names the row with the set's text by its id and digest, so that many copies of a text are not gathered by it.
+    """
 
     def overlapping(members: pa.StructArray) -> list[tuple[int, int]]:
         sets = [shingles(t.as_py(), shingle_words) for t in members.field("text")]
@@ -181,7 +184,9 @@ def confirmed_links(documents: DataFrame, groups: DataFrame, percent: int, shing
 
     whole = groups.groupBy("component").agg(F.sum("n_shingles").alias("shingles"))
     wanted = groups.join(whole, "component")
-    rows = texts(documents).select(F.md5(F.col("text").cast("binary")).alias("text_key"), "text").join(wanted, "text_key").dropDuplicates(["text_key"])
+    named = texts(documents).select("text", F.col("doc_id").alias("own_id"), F.md5(F.col("text").cast("binary")).alias("own_key"))
+    chosen = F.col("own_id").eqNullSafe(F.col("chosen.doc_id")) & (F.col("own_key") == F.col("chosen.text_key"))
+    rows = named.join(wanted, chosen).dropDuplicates(["set_key"])
     return links_of_lists(in_blocks(rows, "component", "shingles", COMPARED, "text"), overlapping)
 
 
@@ -194,10 +199,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     own = staged(described(documents, shingle_words, posted), "minhash", compression="zstd")
     first = [F.first(c).alias(c) for c in ("n_shingles", "posts", "coordinates")]
     sets = own.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("rows"), F.min("text_key").alias("text_key"), *first)
+        F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("rows"), F.min(F.struct("doc_id", "text_key")).alias("chosen"), *first)
     sets = staged(sets, "minhash-sets", compression="zstd")
     similar = connected_components(candidate_links(sets, percent, least_equal)).withColumnRenamed("node", "set_key")
-    groups = sets.select("set_key", "text_key", "n_shingles").join(similar, "set_key")
+    groups = sets.select("set_key", "chosen", "n_shingles").join(similar, "set_key")
     joined = connected_components(confirmed_links(documents, groups, percent, shingle_words)).withColumnRenamed("node", "set_key")
     several = sets.select("set_key", "first_id", "rows").join(joined, "set_key", "left").where("rows > 1 OR component IS NOT NULL")
     several = several.withColumn("component", F.coalesce("component", "set_key"))
