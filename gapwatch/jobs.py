@@ -13,22 +13,26 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapwatch import schemas
 from gapwatch.operators import catalog as cat_ops
 from gapwatch.operators import changes as chg_ops
 from gapwatch.operators import diagnostics as diag
 from gapwatch.operators import holdings as hold
+from gapwatch.operators import repair
 from gapwatch.operators.clusters import title_series_clusters as _clusters
 from gapwatch.plans import audit as audit_plan
-from gapwatch.plans import report, timeline
+from gapwatch.plans import acquisition, report, timeline
 from gapwatch.session import scratch_path
 from gapwatch.sources.catalog import (
     load_catalog_snapshot,
     read_catalog_changes,
     read_catalog_episodes,
+    read_catalog_series,
 )
 from gapwatch.sources.library import read_parquet_library
 from gapwatch.streaming.audit_stream import stream_audit
@@ -60,6 +64,10 @@ def _catalog(spark, tables_dir):
     return read_catalog_episodes(spark, _path(tables_dir, "catalog_episodes"))
 
 
+def _series(spark, tables_dir):
+    return read_catalog_series(spark, _path(tables_dir, "catalog_series"))
+
+
 def _changes(spark, tables_dir):
     return read_catalog_changes(spark, _path(tables_dir, "catalog_changes"))
 
@@ -210,6 +218,39 @@ def audit_diff(spark, tables_dir):
     return timeline.audit_diff(before, after)
 
 
+def catalog_series_status(spark, tables_dir):
+    """Audited seasons with their catalog series' status, network and first air date."""
+    aired = cat_ops.aired_counts(_catalog(spark, tables_dir), AUDIT_DATE, LANGUAGE)
+    return timeline.seasons_with_series(hold.group_aggregates(_held(spark, tables_dir)), aired, _series(spark, tables_dir), LANGUAGE)
+
+
+def held_by_play_state(spark, tables_dir):
+    """Watched and unwatched holdings of every audited season."""
+    held = hold.held_episodes_with_ids(read_parquet_library(spark, tables_dir, schemas.EPISODE_FILES), "playCount", "lastPlayed")
+    return timeline.play_states(held, cat_ops.aired_counts(_catalog(spark, tables_dir), AUDIT_DATE, LANGUAGE))
+
+
+# -- acting on the findings ---------------------------------------------------
+
+def episodes_to_acquire(spark, tables_dir):
+    """Aired episodes of the held series that the library lacks, with name and air date."""
+    return acquisition.episodes_to_acquire(
+        _held(spark, tables_dir), _catalog(spark, tables_dir), _series(spark, tables_dir), AUDIT_DATE, LANGUAGE)
+
+
+def suggest_series_ids(spark, tables_dir):
+    """Catalog series for shows without a usable series id, by similar name and matching episodes."""
+    lib = read_parquet_library(spark, tables_dir)
+    return acquisition.suggest_series(lib.tvshow, hold.held_episodes(lib), _catalog(spark, tables_dir), _series(spark, tables_dir), LANGUAGE)
+
+
+def library_repair(spark, tables_dir):
+    """Write held rows with recovered numbers as a table that an audit reads, unreadable ones apart; return all of them."""
+    path = scratch_path(spark, "library_repair", uuid.uuid4().hex)
+    repair.write_repaired_library(repair.repaired_episodes(read_parquet_library(spark, tables_dir, schemas.EPISODE_FILES)), path)
+    return repair.read_all_episodes(spark, path).select("id_episode", "title", "series_id", "season_no", "episode_no", "state")
+
+
 # -- library side -------------------------------------------------------------
 
 def project_library(spark, tables_dir):

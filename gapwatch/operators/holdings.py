@@ -41,18 +41,19 @@ def held_episodes(library: Library) -> DataFrame:
     return held_episodes_with_ids(library).select(*HELD_COLUMNS)
 
 
-def held_episodes_with_ids(library: Library) -> DataFrame:
-    """Held episode rows with the episode id (``id_episode``) kept."""
+def held_episodes_with_ids(library: Library, *columns: str) -> DataFrame:
+    """Held episode rows with the episode id (``id_episode``) and further ``columns`` of the episode view kept."""
     ep = library.episodeview.select(
         F.col("idEpisode").alias("id_episode"), F.col("idSeason").alias("id_season"),
-        F.col("c12").alias("season"), F.col("c13").alias("episode"),
+        F.col("c12").alias("season"), F.col("c13").alias("episode"), *columns,
     )
-    return ep.join(season_shows(library), "id_season").select(*HELD_COLUMNS, "id_episode")
+    return ep.join(season_shows(library), "id_season").select(*HELD_COLUMNS, "id_episode", *columns)
 
 
-def parse_numbers(held: DataFrame) -> DataFrame:
-    """Add series_no (BIGINT), season_no and episode_no (INT); NULL when unparsable."""
+def parse_numbers(held: DataFrame, *columns: str) -> DataFrame:
+    """Add series_no (BIGINT), season_no and episode_no (INT), NULL when unparsable; further ``columns`` are kept."""
     return held.select(
+        *columns,
         "title", "series_id", "season", "episode",
         parse_long("series_id").alias("series_no"),
         parse_int("season").alias("season_no"),

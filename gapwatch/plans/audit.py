@@ -166,21 +166,18 @@ class AuditResult:
             raise AuditRejected(f"audit stopped by rejected library groups, e.g. {listed}")
 
 
-def group_status(groups: DataFrame, pairs: DataFrame, aired: DataFrame, *, specials: bool = False,
-                 by_language: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Attach catalog counts, unreadable-number counts and reject reasons to every group.
-
-    ``groups``: title, season, local_episodes, series_id.  ``aired``: output of
-    :func:`gapwatch.operators.catalog.aired_counts`.  A group is checked when
-    its season text parses to a non-zero number (to zero for the specials
-    audit).  Joins use computed keys that are NULL for groups that must not
-    match, so they stay plain equi-joins.
+def with_aired_counts(groups: DataFrame, aired: DataFrame, *, specials: bool = False,
+                      by_language: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Attach parsed numbers, catalog counts and completeness to every group, all its columns kept.
+
+    ``groups``: title, season, local_episodes, series_id and any others.
+    ``aired``: output of :func:`gapwatch.operators.catalog.aired_counts`.  A group
+    is checked when its season text parses to a non-zero number (to zero for the
+    specials audit).  The join uses a computed key that is NULL for groups that
+    must not match, so it stays a plain equi-join.
     """
     season_no = parse_int("season")
-    g = groups.select(
-        "title", "season", "local_episodes", "series_id",
-        season_no.alias("season_no"), parse_long("series_id").alias("series_no"),
-    )
+    g = groups.select("*", season_no.alias("season_no"), parse_long("series_id").alias("series_no"))
     checked = (F.col("season_no") == 0) if specials else (F.col("season_no") != 0)
     g = g.withColumn("checked", F.coalesce(checked, F.lit(False)))
 
@@ -192,8 +189,26 @@ def group_status(groups: DataFrame, pairs: DataFrame, aired: DataFrame, *, speci
     s = g.withColumn("_k_series", F.when(F.col("checked"), F.col("series_no"))).join(
         a, (F.col("_k_series") == F.col("_a_series")) & (F.col("season_no") == F.col("_a_season")), "left",
     )
-    s = s.withColumn("incomplete", F.coalesce(F.col("local_episodes") < F.col("aired_episodes"), F.lit(False)))
+    return s.withColumn("incomplete", F.coalesce(F.col("local_episodes") < F.col("aired_episodes"), F.lit(False)))
+
+
+def audited_seasons(groups: DataFrame, aired: DataFrame) -> DataFrame:
+    """The groups that an audit checks against a catalog season, complete or not.
+
+    These are the rows of ``AuditResult.season_status`` for callers that need no
+    episode numbers, with whatever else ``groups`` holds.
+    """
+    return with_aired_counts(groups, aired).where(F.col("checked") & F.col("catalog_rows").isNotNull())
+
+
+def group_status(groups: DataFrame, pairs: DataFrame, aired: DataFrame, *, specials: bool = False,
+                 by_language: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Attach catalog counts, unreadable-number counts and reject reasons to every group.
 
+    See :func:`with_aired_counts` for the arguments.
+    """
+    lang = ["language"] if by_language else []
+    s = with_aired_counts(groups, aired, specials=specials, by_language=by_language, carry=carry)
     bad = pairs.where(F.col("episode_no").isNull()).select(
         F.col("series_id").alias("_b_series"), F.col("season").alias("_b_season"), F.col("copies").alias("_bad"),
     )

@@ -255,6 +255,73 @@ WHERE {_int('c12', 'BIGINT')} IS NULL
    OR NOT EXISTS (SELECT 1 FROM catalog_episodes c
                   WHERE c.language = 'en' AND c.series_id = {_int('t.c12', 'BIGINT')})"""
 
+# -- acting on the findings ----------------------------------------------------
+
+# One catalog series row for each series: copies are equal.
+SERIES = """
+series AS (
+  SELECT DISTINCT ON (series_id) * FROM catalog_series WHERE language = 'en' ORDER BY series_id, last_updated DESC)"""
+
+EPISODES_TO_ACQUIRE_SQL = "WITH" + ",".join([HELD, PARSED, CAT, SERIES]) + f"""
+SELECT c.series_id, c.season, c.episode_number, s.series_name, c.episode_id, c.episode_name, c.air_date AS first_aired
+FROM cat c LEFT JOIN series s ON s.series_id = c.series_id
+WHERE c.language = 'en' AND c.season <> 0 AND c.episode_number IS NOT NULL AND c.air_date < {AS_OF}
+  AND c.series_id IN (SELECT series_no FROM parsed WHERE series_no IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM parsed p WHERE p.series_no = c.series_id AND p.season_no = c.season AND p.episode_no = c.episode_number)
+QUALIFY row_number() OVER (PARTITION BY c.series_id, c.season, c.episode_number ORDER BY c.air_date, c.episode_id) = 1"""
+
+LIBRARY_REPAIR_SQL = f"""
+WITH r AS (
+  SELECT e.idEpisode AS id_episode, t.c00 AS title, t.c12 AS series_id, {_int('e.c12')} AS own_season, {_int('e.c13')} AS own_episode,
+         coalesce({_int('e.c12')}, s.season) AS season_no,
+         coalesce({_int('e.c13')}, TRY_CAST(regexp_extract(e.strFileName,
+           '(?i)(?:^|[^a-z0-9])s[0-9]+e([0-9]+)(?:[^a-z0-9]|$)', 1) AS INTEGER)) AS episode_no
+  FROM episodeview e JOIN seasons s ON e.idSeason = s.idSeason JOIN tvshow t ON t.idShow = s.idShow)
+SELECT id_episode, title, series_id, season_no, episode_no,
+       CASE WHEN own_season IS NOT NULL AND own_episode IS NOT NULL THEN 'kept'
+            WHEN season_no IS NULL OR episode_no IS NULL THEN 'quarantined' ELSE 'repaired' END AS state
+FROM r"""
+
+
+def _words(name: str) -> str:
+    plain = f"regexp_replace({name}, '\\[[^\\]]*\\]', ' ', 'g')"
+    return f"list_distinct(list_transform(regexp_extract_all({plain}, '[\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(w)))"
+
+
+SUGGEST_SERIES_IDS_SQL = "WITH" + ",".join([HELD, PARSED, SERIES]) + f""",
+numbers AS (
+  SELECT DISTINCT h.id_show, {_int('season')} AS season, {_int('episode')} AS episode_number FROM held h),
+shows AS (
+  SELECT idShow AS id_show, c00 AS title, {_words('c00')} AS a FROM tvshow t
+  WHERE NOT EXISTS (SELECT 1 FROM catalog_episodes c WHERE c.language = 'en' AND c.series_id = {_int('t.c12', 'BIGINT')})),
+named AS (
+  SELECT series_id, series_name, {_words('series_name')} AS b FROM series
+  WHERE series_id IN (SELECT series_id FROM catalog_episodes WHERE language = 'en')),
+pairs AS (
+  SELECT *, len(list_intersect(a, b)) AS both_have, len(a) + len(b) - len(list_intersect(a, b)) AS either_has
+  FROM shows, named WHERE len(a) > 0 AND len(b) > 0),
+matched AS (
+  SELECT id_show, p.series_id, title, series_name, both_have / either_has AS similarity,
+         (SELECT count(*) FROM numbers n WHERE n.id_show = p.id_show AND EXISTS (
+            SELECT 1 FROM catalog_episodes c WHERE c.language = 'en' AND c.series_id = p.series_id
+              AND c.season = n.season AND c.episode_number = n.episode_number)) AS matched_episodes
+  FROM pairs p WHERE 3 * both_have >= 2 * either_has)
+SELECT *, row_number() OVER (PARTITION BY id_show ORDER BY similarity DESC, matched_episodes DESC, series_id) AS rank FROM matched"""
+
+CATALOG_SERIES_STATUS_SQL = BASE + "," + SERIES + f"""
+SELECT title, season, series_no, local_episodes, aired_episodes, incomplete, s.status, s.network, {_date('s.first_aired')} AS first_aired
+FROM status st LEFT JOIN series s ON s.series_id = st.series_no WHERE checked AND catalog_rows IS NOT NULL"""
+
+HELD_BY_PLAY_STATE_SQL = BASE + """,
+played AS (
+  SELECT t.c00 AS title, e.c12 AS season, count(*) FILTER (WHERE playCount > 0) AS watched, count(*) AS n, max(lastPlayed) AS last_played
+  FROM episodeview e JOIN seasons s ON e.idSeason = s.idSeason JOIN tvshow t ON t.idShow = s.idShow GROUP BY ALL)
+SELECT st.title, st.season, aired_episodes, watched, n - watched AS unwatched,
+       CASE WHEN aired_episodes > 0 THEN watched / aired_episodes END AS watched_ratio,
+       CASE WHEN aired_episodes > 0 THEN (n - watched) / aired_episodes END AS unwatched_ratio, last_played
+FROM status st JOIN played p ON p.title IS NOT DISTINCT FROM st.title AND p.season = st.season
+WHERE checked AND catalog_rows IS NOT NULL"""
+
 # -- catalog side --------------------------------------------------------------
 
 CATALOG_SNAPSHOT_LOAD_SQL = f"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapwatch.functions.parsing import air_date
 from gapwatch.operators.catalog import aired_counts_at
-from gapwatch.plans.audit import AuditResult, group_status, library_aggregates
+from gapwatch.plans.audit import AuditResult, audited_seasons, group_status, library_aggregates
+from gapwatch.sources.catalog import series_in
 
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 
@@ -100,6 +102,35 @@ def ratio_quantiles(season_status: DataFrame, quantiles=QUANTILES, accuracy: int
     return summary.select(F.inline(F.arrays_zip(qs, F.col("p")))).toDF("quantile", "ratio")
 
 
+def seasons_with_series(groups: DataFrame, aired: DataFrame, series: DataFrame, language: str = "en") -> DataFrame:
+    """Audited seasons with the status, network and first air date of their catalog series.
+
+    Only the series' row in ``language`` counts.  A season without one stays, with these columns NULL.
+    """
+    own = series_in(series, language).select(
+        F.col("series_id").alias("series_no"), "status", "network",
+        air_date("first_aired", series.schema["first_aired"].dataType).alias("first_aired"))
+    return audited_seasons(groups, aired).join(own, "series_no", "left").select(
+        "title", "season", "series_no", "local_episodes", "aired_episodes", "incomplete", "status", "network", "first_aired")
+
+
+def play_states(held: DataFrame, aired: DataFrame) -> DataFrame:
+    """Per audited season: watched and unwatched held rows, their shares of the aired episodes and when one was last played.
+
+    ``held`` has ``playCount`` and ``lastPlayed``.  A row is watched if its play count is above 0.
+    """
+    watched = F.coalesce(F.col("playCount") > 0, F.lit(False))
+    groups = held.groupBy("title", "season").agg(
+        F.count(F.lit(1)).alias("local_episodes"), F.min("series_id").alias("series_id"),
+        F.count_if(watched).alias("watched"), F.count_if(~watched).alias("unwatched"), F.max("lastPlayed").alias("last_played"))
+
+    def share(count):
+        return F.when(F.col("aired_episodes") > 0, F.col(count) / F.col("aired_episodes")).alias(f"{count}_ratio")
+
+    return audited_seasons(groups, aired).select(
+        "title", "season", "aired_episodes", "watched", "unwatched", share("watched"), share("unwatched"), "last_played")
+
+
 def missing_seasons(parsed: DataFrame, aired: DataFrame) -> DataFrame:
     """Aired catalog seasons of held series of which the library holds no episode."""
     held = parsed.where(F.col("series_no").isNotNull())

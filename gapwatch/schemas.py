@@ -38,6 +38,13 @@ EPISODEVIEW = StructType([
     StructField("c13", StringType()),   # episode number, as text
 ])
 
+# The episode view with what is known of each file and how often it was played.
+EPISODE_FILES = StructType(EPISODEVIEW.fields + [
+    StructField("strFileName", StringType()),
+    StructField("playCount", IntegerType()),
+    StructField("lastPlayed", TimestampType()),
+])
+
 # Full episode view used by the streaming audit: the arrival time orders
 # the files it is read from.
 EPISODEVIEW_STREAM = StructType(EPISODEVIEW.fields + [
@@ -56,6 +63,16 @@ CATALOG_EPISODES = StructType([
     StructField("last_updated", TimestampType()),
 ])
 
+CATALOG_SERIES = StructType([
+    StructField("series_id", LongType()),
+    StructField("language", StringType()),
+    StructField("series_name", StringType()),
+    StructField("status", StringType()),
+    StructField("network", StringType()),
+    StructField("first_aired", StringType()),
+    StructField("last_updated", TimestampType()),
+])
+
 CATALOG_CHANGES = StructType([
     StructField("episode_id", LongType()),
     StructField("series_id", LongType()),
@@ -90,7 +107,7 @@ AUDIT_RESULT = StructType([
 REPORT_HEADER = ["Title", "Season (Local/Available)", "Missing"]
 
 __all__ = [
-    "TVSHOW", "SEASONS", "EPISODEVIEW", "EPISODEVIEW_STREAM", "CATALOG_EPISODES",
-    "CATALOG_CHANGES", "HELD", "AUDIT_RESULT", "REPORT_HEADER",
+    "TVSHOW", "SEASONS", "EPISODEVIEW", "EPISODE_FILES", "EPISODEVIEW_STREAM", "CATALOG_EPISODES",
+    "CATALOG_SERIES", "CATALOG_CHANGES", "HELD", "AUDIT_RESULT", "REPORT_HEADER",
     "BooleanType", "DateType",
 ]

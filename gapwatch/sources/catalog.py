@@ -14,6 +14,19 @@ def read_catalog_episodes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CATALOG_EPISODES).parquet(path)
 
 
+def read_catalog_series(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog's series with their declared schema."""
+    return spark.read.schema(schemas.CATALOG_SERIES).parquet(path)
+
+
+def series_in(series: DataFrame, language: str = "en") -> DataFrame:
+    """One row for each series in ``language``; of copies, the one updated last counts."""
+    values = [c for c in series.columns if c not in ("series_id", "language")]
+    own = series.where(F.col("language") == F.lit(language))
+    return own.groupBy("series_id").agg(F.max(F.struct("last_updated", *[c for c in values if c != "last_updated"])).alias("s")).select(
+        "series_id", *[f"s.{c}" for c in values])
+
+
 def read_catalog_changes(spark: SparkSession, path: str) -> DataFrame:
     """The catalog change feed with its declared schema."""
     return spark.read.schema(schemas.CATALOG_CHANGES).parquet(path)

@@ -26,15 +26,19 @@ def _select(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_parquet_library(spark: SparkSession, tables_dir: str) -> Library:
-    """Read ``tvshow``, ``seasons`` and ``episodeview`` Parquet tables from a folder."""
+def read_parquet_library(spark: SparkSession, tables_dir: str, episodes=schemas.EPISODEVIEW) -> Library:
+    """Read ``tvshow``, ``seasons`` and ``episodeview`` Parquet tables from a folder.
+
+    ``episodes`` is the schema of the episode view: its files and play counts are
+    only read on request.
+    """
     def read(name, schema):
         return spark.read.schema(schema).parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
     return Library(
         tvshow=read("tvshow", schemas.TVSHOW),
         seasons=read("seasons", schemas.SEASONS),
-        episodeview=read("episodeview", schemas.EPISODEVIEW),
+        episodeview=read("episodeview", episodes),
     )
 
 
