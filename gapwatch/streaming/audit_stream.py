@@ -3,8 +3,8 @@
 The audit depends on the held rows only through two additive aggregates
 (per-group counts with the smallest series id, and per-pair number copies;
 see :mod:`gapwatch.plans.audit`).  Each micro-batch joins its new rows to the
-library's seasons and shows and folds their aggregates into the previous
-version.  The result and reject tables are derived from the folded
+library's seasons and shows and folds their aggregates into the stored ones, of
+which it rewrites only the buckets it touches.  The result and reject tables are derived from the folded
 aggregates, which are far smaller than the rows, after the last batch: so they
 always follow the catalog, date and language of the call, and groups that
 became complete drop out.
@@ -22,22 +22,22 @@ from gapwatch.operators.holdings import group_aggregates, held_episodes, pair_nu
 from gapwatch.plans.audit import audit_from_aggregates
 from gapwatch.sources.library import Library
 from gapwatch.streaming.common import file_stream, run_to_end, state_folder
-from gapwatch.streaming.versioned import VersionedTables
+from gapwatch.streaming.versioned import BucketedTables
 
 GROUPS_SCHEMA = "title STRING, season STRING, local_episodes BIGINT, series_id STRING"
 PAIRS_SCHEMA = "series_id STRING, season STRING, episode_no INT, copies BIGINT"
 
 
-def fold_groups(prev: DataFrame, delta: DataFrame) -> DataFrame:
-    return prev.unionByName(delta).groupBy("title", "season").agg(
+def fold_groups(stored: DataFrame | None, delta: DataFrame) -> DataFrame:
+    both = delta if stored is None else stored.unionByName(delta)
+    return both.groupBy("title", "season").agg(
         F.sum("local_episodes").cast("bigint").alias("local_episodes"), F.min("series_id").alias("series_id"),
     )
 
 
-def fold_pairs(prev: DataFrame, delta: DataFrame) -> DataFrame:
-    return prev.unionByName(delta).groupBy("series_id", "season", "episode_no").agg(
-        F.sum("copies").cast("bigint").alias("copies"),
-    )
+def fold_pairs(stored: DataFrame | None, delta: DataFrame) -> DataFrame:
+    both = delta if stored is None else stored.unionByName(delta)
+    return both.groupBy("series_id", "season", "episode_no").agg(F.sum("copies").cast("bigint").alias("copies"))
 
 
 def stream_audit(spark: SparkSession, tvshow: DataFrame, seasons: DataFrame, episodes_path: str,
@@ -46,23 +46,19 @@ def stream_audit(spark: SparkSession, tvshow: DataFrame, seasons: DataFrame, epi
     """Run the streaming audit to the end of the available files; return (result, rejects)."""
     shows = season_shows(Library(tvshow=tvshow, seasons=seasons, episodeview=None))
     root = state_folder(spark, root, episodes_path, shows)
-    tables = VersionedTables(spark, os.path.join(root, "tables"))
-    empty_groups = spark.createDataFrame([], GROUPS_SCHEMA)
-    empty_pairs = spark.createDataFrame([], PAIRS_SCHEMA)
+    tables = BucketedTables(spark, os.path.join(root, "tables"), {"groups": ["title", "season"], "pairs": ["series_id", "season"]})
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         held = held_episodes(Library(tvshow=tvshow, seasons=seasons, episodeview=batch))
-        prev = tables.latest(before=batch_id)
-        prev_groups = empty_groups if prev is None else tables.read("groups", prev)
-        prev_pairs = empty_pairs if prev is None else tables.read("pairs", prev)
-        tables.write("groups", batch_id, fold_groups(prev_groups, group_aggregates(held)))
-        tables.write("pairs", batch_id, fold_pairs(prev_pairs, pair_numbers(held)))
+        groups, pairs = group_aggregates(held).checkpoint(), pair_numbers(held).checkpoint()
+        tables.fold("groups", batch_id, groups, lambda stored: fold_groups(stored, groups))
+        tables.fold("pairs", batch_id, pairs, lambda stored: fold_pairs(stored, pairs))
         tables.commit(batch_id)
 
     stream = file_stream(spark, episodes_path, schemas.EPISODEVIEW, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(apply_batch), os.path.join(root, "progress"))
-    last = tables.latest()
-    groups = empty_groups if last is None else tables.read("groups", last)
-    pairs = empty_pairs if last is None else tables.read("pairs", last)
+    groups, pairs = (
+        spark.createDataFrame([], schema) if (stored := tables.read(name)) is None else stored
+        for name, schema in (("groups", GROUPS_SCHEMA), ("pairs", PAIRS_SCHEMA)))
     run = audit_from_aggregates(groups, pairs, catalog, as_of=as_of, language=language)
     return run.result, run.rejects

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch import schemas
 from gapwatch.operators.changes import CHANGE_COLUMNS
 from gapwatch.streaming.common import file_stream, run_to_end, state_folder
+from gapwatch.streaming.versioned import read_if_there
+
+STORED = schemas.StructType([*[schemas.CATALOG_CHANGES[c] for c in CHANGE_COLUMNS], schemas.StructField("change_date", schemas.DateType())])
 
 
 def utc_date(ts) -> "F.Column":
@@ -25,13 +27,6 @@ def utc_date(ts) -> "F.Column":
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def stream_change_volume(spark: SparkSession, changes_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Run to the end of the available change files; return (change_date, op, changes, episodes)."""
     root = state_folder(spark, root, changes_path)
@@ -41,7 +36,7 @@ def stream_change_volume(spark: SparkSession, changes_path: str, root: str, file
         rows = batch.select(*CHANGE_COLUMNS).dropDuplicates().withColumn(
             "change_date", utc_date("changed_at")
         )
-        stored = _stored(spark, store)
+        stored = read_if_there(spark, store, STORED)
         if stored is not None:
             # A list of days, so that the scan skips the folders of all others.
             days = [r.change_date for r in rows.select("change_date").distinct().collect()]
@@ -56,7 +51,7 @@ def stream_change_volume(spark: SparkSession, changes_path: str, root: str, file
 
     stream = file_stream(spark, changes_path, schemas.CATALOG_CHANGES, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(apply_batch), os.path.join(root, "progress"))
-    stored = _stored(spark, store)
+    stored = read_if_there(spark, store, STORED)
     if stored is None:
         return spark.createDataFrame([], "change_date DATE, op STRING, changes BIGINT, episodes BIGINT")
     return stored.groupBy("change_date", "op").agg(
