@@ -3,8 +3,9 @@
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds one
 Parquet table per relation (``tvshow.parquet``, ``seasons.parquet``,
 ``episodeview.parquet``, ``catalog_episodes.parquet``,
-``catalog_changes.parquet``).  Jobs return lazy DataFrames; nothing is
-collected.  Audit jobs run as of :data:`AUDIT_DATE` in :data:`LANGUAGE`
+``catalog_changes.parquet``).  Jobs return DataFrames; audits write an
+aggregate of the library to the shared checkpoint folder when called, merges and
+streams their tables.  Audit jobs run as of :data:`AUDIT_DATE` in :data:`LANGUAGE`
 unless told otherwise, so that reruns reproduce; call the functions in
 :mod:`gapwatch.plans.audit` directly for other dates.
 """
@@ -162,22 +163,14 @@ def audit_by_language(spark, tables_dir):
 
 def exact_gap_audit(spark, tables_dir):
     """Seasons lacking an aired number among the distinct numbers held under their own title."""
-    held = _held(spark, tables_dir)
-    run = audit_plan.audit(held, _catalog(spark, tables_dir), as_of=AUDIT_DATE, language=LANGUAGE)
-    return timeline.exact_gaps(run.season_status, hold.parse_numbers(held))
+    return timeline.exact_gaps(_audit(spark, tables_dir))
 
 
 def upcoming_episodes(spark, tables_dir):
     """Per checked season: catalog episodes dated on or after the audit date, and the next date."""
-    run = _audit(spark, tables_dir)
-    up = cat_ops.upcoming_counts(_catalog(spark, tables_dir), AUDIT_DATE, LANGUAGE)
-    st = run.status.where(F.col("checked") & F.col("catalog_rows").isNotNull()).select(
-        "title", "season", "series_no", "season_no")
-    up = up.select(F.col("series_id").alias("_u_series"), F.col("season").alias("_u_season"),
-                   "upcoming", "next_air_date")
-    return st.join(
-        up, (F.col("series_no") == F.col("_u_series")) & (F.col("season_no") == F.col("_u_season")), "inner",
-    ).select("title", "season", "upcoming", "next_air_date")
+    counts = cat_ops.upcoming_counts(_catalog(spark, tables_dir), AUDIT_DATE, LANGUAGE)
+    seasons = audit_plan.audited_seasons(hold.group_aggregates(_held(spark, tables_dir)), counts, ("upcoming", "next_air_date"))
+    return seasons.where(F.col("upcoming") > 0).select("title", "season", "upcoming", "next_air_date")
 
 
 def show_completeness_summary(spark, tables_dir):
@@ -189,9 +182,7 @@ def top_incomplete_shows(spark, tables_dir):
 
 
 def out_of_range_holdings(spark, tables_dir):
-    held = _held(spark, tables_dir)
-    run = audit_plan.audit(held, _catalog(spark, tables_dir), as_of=AUDIT_DATE, language=LANGUAGE)
-    return timeline.out_of_range(run.season_status, hold.parse_numbers(held))
+    return timeline.out_of_range(_audit(spark, tables_dir))
 
 
 def completeness_ratio_quantiles(spark, tables_dir):
@@ -211,11 +202,8 @@ def audit_history(spark, tables_dir):
 
 def audit_diff(spark, tables_dir):
     """Seasons that became incomplete, were resolved or changed between two audit dates."""
-    held = _held(spark, tables_dir)
-    catalog = _catalog(spark, tables_dir)
-    before = audit_plan.audit(held, catalog, as_of=DIFF_BEFORE, language=LANGUAGE).result
-    after = audit_plan.audit(held, catalog, as_of=AUDIT_DATE, language=LANGUAGE).result
-    return timeline.audit_diff(before, after)
+    before, after = audit_plan.audits_at(_held(spark, tables_dir), _catalog(spark, tables_dir), [DIFF_BEFORE, AUDIT_DATE], LANGUAGE)
+    return timeline.audit_diff(before.result, after.result)
 
 
 def catalog_series_status(spark, tables_dir):

@@ -122,12 +122,12 @@ def catalog_heavy_series(catalog: DataFrame, report_share: float = 0.0075) -> Da
 
 
 def upcoming_counts(catalog: DataFrame, as_of, language: str = "en") -> DataFrame:
-    """Per (series_id, season): dated rows on or after ``as_of`` and the earliest such date."""
+    """:func:`aired_counts` with the dated rows on or after ``as_of`` and the earliest such date."""
     d = _air_date(catalog)
     upcoming = d >= as_date_literal(as_of)
     return (
         catalog.where((F.col("language") == F.lit(language)) & F.col("season").isNotNull())
         .groupBy("series_id", "season")
-        .agg(F.count_if(upcoming).alias("upcoming"), F.min(F.when(upcoming, d)).alias("next_air_date"))
-        .where(F.col("upcoming") > 0)
+        .agg(F.count(F.lit(1)).alias("catalog_rows"), F.count_if(aired_expr(d, as_of)).alias("aired_episodes"),
+             F.count_if(upcoming).alias("upcoming"), F.min(F.when(upcoming, d)).alias("next_air_date"))
     )

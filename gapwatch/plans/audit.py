@@ -22,7 +22,7 @@ bounded by the catalog's own season sizes.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions.formatting import expected_numbers
 from gapwatch.functions.parsing import parse_int, parse_long
-from gapwatch.operators.catalog import aired_counts
+from gapwatch.operators.catalog import aired_counts, aired_counts_at
 from gapwatch.operators.holdings import (
     found_episodes,
     groups_from_aggregate,
@@ -60,6 +60,8 @@ class AuditResult:
     status: DataFrame
     pairs: DataFrame
     by_language: bool = False
+    #: Held copies per (title, season text, series id text, parsed number), where the audit made them.
+    numbers: DataFrame | None = None
 
     # -- group level ---------------------------------------------------
     @property
@@ -111,7 +113,9 @@ class AuditResult:
     @cached_property
     def join_found(self) -> DataFrame:
         inc = self.status.where(F.col("checked") & F.col("catalog_rows").isNotNull() & F.col("incomplete"))
-        f = self.found.select(
+        # Only the numbers of incomplete seasons are gathered into lists.
+        wanted = self.pairs.join(inc.select("series_id", "season").distinct(), ["series_id", "season"], "left_semi")
+        f = found_episodes(wanted).select(
             F.col("series_id").alias("_f_series"), F.col("season").alias("_f_season"), F.col("episodes"),
         )
         return inc.join(
@@ -192,13 +196,13 @@ def with_aired_counts(groups: DataFrame, aired: DataFrame, *, specials: bool = F
     return s.withColumn("incomplete", F.coalesce(F.col("local_episodes") < F.col("aired_episodes"), F.lit(False)))
 
 
-def audited_seasons(groups: DataFrame, aired: DataFrame) -> DataFrame:
+def audited_seasons(groups: DataFrame, aired: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The groups that an audit checks against a catalog season, complete or not.
 
     These are the rows of ``AuditResult.season_status`` for callers that need no
-    episode numbers, with whatever else ``groups`` holds.
+    episode numbers, with whatever else ``groups`` holds and the columns ``carry`` of ``aired``.
     """
-    return with_aired_counts(groups, aired).where(F.col("checked") & F.col("catalog_rows").isNotNull())
+    return with_aired_counts(groups, aired, carry=carry).where(F.col("checked") & F.col("catalog_rows").isNotNull())
 
 
 def group_status(groups: DataFrame, pairs: DataFrame, aired: DataFrame, *, specials: bool = False,
@@ -249,17 +253,17 @@ def audit_from_aggregates(groups: DataFrame, pairs: DataFrame, catalog: DataFram
     return AuditResult(status=status, pairs=pairs, by_language=by_language)
 
 
-def library_aggregates(held: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(groups, pairs) of held rows, from one scan of the library.
+def held_numbers(held: DataFrame) -> DataFrame:
+    """Held copies per (title, season, series id, number), from one scan of the library.
 
-    Both roll up the per-(title, season, series id, number) copy counts, a
-    fraction of the held rows.  Those are checkpointed to the shared folder:
-    the library is scanned and joined once, nothing stays cached, and Spark
-    removes the files when the result is no longer used.
+    All that an audit asks of the library rolls up these counts, a fraction of
+    the held rows.  They are checkpointed to the shared folder: the library is
+    scanned and joined once and nothing stays cached.  Sessions with
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` remove the files when
+    the result is no longer used; others must clear the folder themselves.
     """
     checkpoint_dir(held.sparkSession)
-    fine = held_aggregate(held).checkpoint()
-    return groups_from_aggregate(fine), pairs_from_aggregate(fine)
+    return held_aggregate(held).checkpoint()
 
 
 def audit(held: DataFrame, catalog: DataFrame, *, as_of=None, language: str | None = "en",
@@ -271,5 +275,18 @@ def audit(held: DataFrame, catalog: DataFrame, *, as_of=None, language: str | No
     series_id, language, season and first_aired.  Any table of numbered items
     can be audited by renaming its columns to these.
     """
-    groups, pairs = library_aggregates(held)
-    return audit_from_aggregates(groups, pairs, catalog, as_of=as_of, language=language, specials=specials)
+    numbers = held_numbers(held)
+    run = audit_from_aggregates(groups_from_aggregate(numbers), pairs_from_aggregate(numbers), catalog,
+                                as_of=as_of, language=language, specials=specials)
+    return replace(run, numbers=numbers)
+
+
+def audits_at(held: DataFrame, catalog: DataFrame, dates: list, language: str = "en") -> list[AuditResult]:
+    """The audits of the same holdings at several dates; library and catalog are read once for all of them."""
+    numbers = held_numbers(held)
+    groups, pairs = groups_from_aggregate(numbers), pairs_from_aggregate(numbers)
+    aired = aired_counts_at(catalog, dates, language).checkpoint()
+    return [
+        AuditResult(status=group_status(groups, pairs, aired.withColumn("aired_episodes", F.col("aired")[i])), pairs=pairs, numbers=numbers)
+        for i in range(len(dates))
+    ]

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapwatch.functions.formatting import format_missing, format_season_label
 from gapwatch.functions.parsing import parse_int
 from gapwatch.operators.ranking import with_position
 from gapwatch.schemas import REPORT_HEADER
+from gapwatch.streaming.versioned import read_if_there
+
+PUBLISHED = "number BIGINT, folder STRING"
 
 # Report order: title, then the season's number, then its text; binary
 # (code point) comparison, NULL titles first.
@@ -63,14 +69,26 @@ def report_records(result: DataFrame) -> DataFrame:
 
 
 def write_report_csv(audit_result, path: str, *, single_file: bool = False) -> DataFrame:
-    """Check rejects, then overwrite ``path`` with the report as CSV; return its records.
+    """Check rejects, then publish the report as CSV under ``path``; return its records.
 
-    The reject check runs first, so a failing run leaves any earlier report in
-    place.  Many tasks write the report in order: its parts, joined by name, are
-    the file.  ``single_file`` gathers a small report into one part.
+    Each report gets a folder of its own below ``path``, and only a complete one
+    becomes the current report, in one step (see :func:`current_report`).  So a run
+    that is rejected or fails while writing leaves the earlier report as it was.
+    Many tasks write the report in order: its parts, joined by name, are the
+    file.  ``single_file`` gathers a small report into one part.
     """
     audit_result.ensure_no_rejects()
     records = report_records(audit_result.result)
     ordered = records.coalesce(1) if single_file else records.repartitionByRange("position")
-    ordered.sortWithinPartitions("position").select("record").write.mode("overwrite").text(path, lineSep="\r\n")
+    number = time.time_ns()
+    folder = os.path.join(path, f"report-{number}")
+    ordered.sortWithinPartitions("position").select("record").write.text(folder, lineSep="\r\n")
+    published = records.sparkSession.createDataFrame([(number, folder)], PUBLISHED)
+    published.coalesce(1).write.mode("append").parquet(os.path.join(path, "_published"))
     return records
+
+
+def current_report(spark: SparkSession, path: str) -> str | None:
+    """The folder with the parts of the newest complete report under ``path``, or None."""
+    published = read_if_there(spark, os.path.join(path, "_published"), PUBLISHED)
+    return None if published is None else published.agg(F.max_by("folder", "number")).first()[0]

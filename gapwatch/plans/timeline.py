@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from gapwatch.functions.parsing import air_date
 from gapwatch.operators.catalog import aired_counts_at
-from gapwatch.plans.audit import AuditResult, audited_seasons, group_status, library_aggregates
+from gapwatch.operators.holdings import groups_from_aggregate, pairs_from_aggregate
+from gapwatch.plans.audit import AuditResult, audited_seasons, group_status, held_numbers
 from gapwatch.sources.catalog import series_in
 
 QUANTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
@@ -18,13 +19,13 @@ def _same_group(left: DataFrame, right: DataFrame, lt="title", ls="season", rt="
     return left[lt].eqNullSafe(right[rt]) & (left[ls] == right[rs])
 
 
-def exact_gaps(season_status: DataFrame, parsed: DataFrame) -> DataFrame:
+def exact_gaps(run: AuditResult) -> DataFrame:
     """Checked seasons missing some aired number among the distinct numbers held under their own title."""
-    expanded = season_status.where(F.col("aired_episodes") > 0).select(
+    expanded = run.season_status.where(F.col("aired_episodes") > 0).select(
         "title", "season", "aired_episodes",
         F.explode(F.sequence(F.lit(1), F.col("aired_episodes").cast("int"))).alias("episode_no"),
     )
-    own = parsed.where(F.col("episode_no").isNotNull()).select(
+    own = run.numbers.where(F.col("episode_no").isNotNull()).select(
         F.col("title").alias("_t"), F.col("season").alias("_s"), F.col("episode_no").alias("_n"),
     ).dropDuplicates()
     joined = expanded.join(own, _same_group(expanded, own) & (expanded["episode_no"] == own["_n"]), "left")
@@ -39,14 +40,14 @@ def exact_gaps(season_status: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def out_of_range(season_status: DataFrame, parsed: DataFrame) -> DataFrame:
+def out_of_range(run: AuditResult) -> DataFrame:
     """Held numbers below 1 or above the aired count of their checked season."""
     counts = (
-        parsed.where(F.col("episode_no").isNotNull())
+        run.numbers.where(F.col("episode_no").isNotNull())
         .groupBy(F.col("title").alias("_t"), F.col("season").alias("_s"), "episode_no")
-        .agg(F.count(F.lit(1)).alias("copies"))
+        .agg(F.sum("copies").cast("bigint").alias("copies"))
     )
-    st = season_status.select("title", "season", "aired_episodes")
+    st = run.season_status.select("title", "season", "aired_episodes")
     return (
         st.join(counts, _same_group(st, counts))
         .where((F.col("episode_no") < 1) | (F.col("episode_no") > F.col("aired_episodes")))
@@ -185,8 +186,9 @@ def audit_history(held: DataFrame, catalog: DataFrame, dates: list, language: st
     keeps those up to its own count.
     """
     spark = held.sparkSession
-    groups, pairs = library_aggregates(held)
-    aired = aired_counts_at(catalog, dates, language).withColumn("aired_episodes", F.array_max("aired"))
+    numbers = held_numbers(held)
+    groups, pairs = groups_from_aggregate(numbers), pairs_from_aggregate(numbers)
+    aired = aired_counts_at(catalog, dates, language).withColumn("aired_episodes", F.array_max("aired")).checkpoint()
     status = group_status(groups, pairs, aired, carry=("aired",))
     top = AuditResult(status=status, pairs=pairs).result.select(
         F.col("title").alias("_t"), F.col("season").alias("_s"), "missing",

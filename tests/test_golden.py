@@ -4,11 +4,13 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import AS_OF, CATALOG, EXPECTED_CSV, LIBRARY, frames
 from gapwatch.operators.holdings import held_episodes
 from gapwatch.plans.audit import AuditRejected, audit
-from gapwatch.plans.report import write_report_csv
+from gapwatch.plans import report
+from gapwatch.plans.report import current_report, write_report_csv
 
 
 def run(spark, library=LIBRARY, catalog=CATALOG, orphan=(999, "1", "3")):
@@ -16,15 +18,15 @@ def run(spark, library=LIBRARY, catalog=CATALOG, orphan=(999, "1", "3")):
     return audit(held_episodes(lib), cat, as_of=AS_OF, language="en")
 
 
-def read_csv_bytes(path):
-    parts = sorted(glob.glob(os.path.join(path, "part-*")))
+def read_csv_bytes(spark, path):
+    parts = sorted(glob.glob(os.path.join(current_report(spark, path), "part-*")))
     return b"".join(open(p, "rb").read() for p in parts)
 
 
 def test_report_bytes(spark, tmp_path):
     out = str(tmp_path / "report")
     write_report_csv(run(spark), out, single_file=True)
-    assert read_csv_bytes(out).decode("utf-8") == EXPECTED_CSV
+    assert read_csv_bytes(spark, out).decode("utf-8") == EXPECTED_CSV
 
 
 def test_totals(spark):
@@ -46,7 +48,7 @@ def test_empty_library_gives_header_only(spark, tmp_path):
     assert res.totals.first().asDict() == {"groups": 0, "checked": 0, "incomplete": 0, "rejected": 0}
     out = str(tmp_path / "empty")
     write_report_csv(res, out, single_file=True)
-    assert read_csv_bytes(out).decode() == "Title,Season (Local/Available),Missing\r\n"
+    assert read_csv_bytes(spark, out).decode() == "Title,Season (Local/Available),Missing\r\n"
 
 
 def _replace(library, title, season, new):
@@ -97,7 +99,26 @@ def test_rejects_keep_the_earlier_report(spark, tmp_path):
     cat = [c for c in CATALOG if (c[0], c[2]) != (103, 1)]
     with pytest.raises(AuditRejected):
         write_report_csv(run(spark, catalog=cat), out, single_file=True)
-    assert read_csv_bytes(out).decode("utf-8") == EXPECTED_CSV
+    assert read_csv_bytes(spark, out).decode("utf-8") == EXPECTED_CSV
+
+
+def test_a_failed_write_keeps_the_earlier_report(spark, tmp_path, monkeypatch):
+    out = str(tmp_path / "report")
+    assert current_report(spark, out) is None
+    write_report_csv(run(spark), out)
+    whole = report.report_records
+
+    def breaks_off(result):
+        fails = F.when(F.col("position") == 5, F.raise_error(F.lit("disk full"))).otherwise(F.col("record"))
+        return whole(result).withColumn("record", fails)
+
+    monkeypatch.setattr(report, "report_records", breaks_off)
+    with pytest.raises(Exception, match="disk full"):
+        write_report_csv(run(spark), out)
+    assert read_csv_bytes(spark, out).decode("utf-8") == EXPECTED_CSV
+    monkeypatch.undo()
+    write_report_csv(run(spark, library=[], orphan=None), out)
+    assert read_csv_bytes(spark, out).decode("utf-8").count("\r\n") == 1
 
 
 def test_scheduled_report_fails_on_dirty_library(spark, data_root, tmp_path):
