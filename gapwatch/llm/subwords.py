@@ -4,12 +4,17 @@ The tokenizer never merges across the boundaries of its pre-tokenizer, so a
 text's ids are those of its word pieces in a row.  Each worker encodes a piece
 once with the ``tokenizers`` library and keeps its ids; words repeat so often
 that this takes a fraction of the time of encoding whole texts.
+
+Most texts can be cut faster still: a space starts a new piece, except within
+longer white space.  So texts are split at spaces, and what lies between two of
+them is looked up as a whole, with its commas and full stops.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 import regex
@@ -19,7 +24,12 @@ from tokenizers import Tokenizer
 WORD_PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 # The same for ASCII texts, which the standard library reads faster.
 ASCII_PIECES = re.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+""", re.ASCII)
-# At about 250 bytes a piece, a worker's memo stays near 200 MB.
+# A space between white space, or after it at the end of the text, does not start a piece.
+INNER_SPACE = regex.compile(r"\s (?:\s|\Z)")
+WHITE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace()]
+ASCII_SPACE = [c for c in WHITE_SPACE if c.isascii()]
+SIGNS = tuple(".,;:!?")
+# At about 200 bytes a text, a worker's two memos stay near 200 MB: few pieces do not follow a space.
 MEMO_PIECES = 800_000
 LONGEST_MEMO = 64
 
@@ -34,6 +44,30 @@ def word_pieces(text: str) -> list[str]:
     return (ASCII_PIECES if text.isascii() else WORD_PIECES).findall(text)
 
 
+class Memo(dict):
+    """Ids by text, encoded when first asked for.
+
+    A full memo takes nothing more, as common words come early; once it has
+    missed as much as it holds, it starts anew.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode, self.missed = encode, 0
+
+    def __missing__(self, part: str) -> bytes:
+        ids = self.encode(part)
+        if len(self) < MEMO_PIECES:
+            if len(part) <= LONGEST_MEMO:
+                self[part] = ids
+        else:
+            self.missed += 1
+            if self.missed > MEMO_PIECES:
+                self.clear()
+                self.missed = 0
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, as ``bytes``."""
 
@@ -42,26 +76,34 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.memo: dict[str, bytes] = {}
+        self.pieces, self.after_space = Memo(self.piece_ids), Memo(self.part_ids)
 
     def piece_ids(self, piece: str) -> bytes:
-        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(SPELLING))
-        return b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        if piece[0] == " " and piece.isascii() and piece[1:].isalpha():
+            spelled = SPELLING[32] + piece[1:]
+        else:
+            spelled = piece.encode().decode("latin-1").translate(SPELLING)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(spelled)])
+
+    def part_ids(self, part: str) -> bytes:
+        """Ids of what follows a space, with the space; words, also with a sign after them, are cut without a pattern."""
+        if part.isalpha():
+            return self.piece_ids(" " + part)
+        if part[-1:] in SIGNS and part[:-1].isalpha():
+            return self.after_space[part[:-1]] + self.pieces[part[-1]]
+        return self.piecewise(" " + part)
 
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.special):
             return np.asarray(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        pieces = word_pieces(text)
-        memo = self.memo
-        try:
-            return b"".join(map(memo.__getitem__, pieces))
-        except KeyError:
-            known = {p: self.piece_ids(p) for p in set(pieces).difference(memo)}
-        ids = b"".join([known[p] if p in known else memo[p] for p in pieces])
-        if len(memo) + len(known) > MEMO_PIECES:
-            memo.clear()
-        memo.update((p, i) for p, i in known.items() if len(p) <= LONGEST_MEMO)
-        return ids
+        ascii_only = text.isascii()
+        if any(c + " " in text for c in (ASCII_SPACE if ascii_only else WHITE_SPACE)) and INNER_SPACE.search(text):
+            return self.piecewise(text)
+        first, *others = text.split(" ")
+        return self.piecewise(first) + b"".join(map(self.after_space.__getitem__, others))
+
+    def piecewise(self, text: str) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, word_pieces(text)))
 
 
 def encoder(path: str) -> PieceEncoder:

@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gapwatch.llm.common import read_documents, texts
-from gapwatch.llm.subwords import LONGEST_MEMO, MEMO_PIECES, SPELLING, default_tokenizer, word_pieces
+from gapwatch.llm.subwords import LONGEST_MEMO, SPELLING, default_tokenizer, word_pieces
+
+# A worker remembers the counts of so many pieces.
+MEMO_PIECES = 800_000
 
 CHUNK = 1 << 18
 STATES = 200_000
