@@ -110,6 +110,8 @@ def learn_rules(cuts: dict[str, list[float]], cells: list, precision: float = 0.
 
     conditions = [(k, sign, i) for k, v in cuts.items() for i in range(len(v)) for sign in (">", "<=")]
     rules, left = [], cells
+    # First conditions of candidates that were not precise enough: the next candidate starts elsewhere.
+    failed: set[tuple[str, str, int]] = set()
     while True:
         grow, prune = [r for r in left if not r[1]], [r for r in left if r[1]]
         rule, inside = [], grow
@@ -118,12 +120,13 @@ def learn_rules(cuts: dict[str, list[float]], cells: list, precision: float = 0.
             counts = defaultdict(lambda: [0, 0])
             for cell, _, g, b in inside:
                 for c in conditions:
-                    if holds(cell, c):
+                    if holds(cell, c) and (rule or c not in failed):
                         counts[c][0] += g
                         counts[c][1] += b
             gain, best = max(((b * (log2(share(g, b)) - log2(share(good, bad))), c) for c, (g, b) in counts.items() if b), default=(0, None))
             if gain <= 1e-9:
                 break
+            start = rule[0] if rule else best
             rule.append(best)
             inside = [r for r in inside if holds(r[0], best)]
             good, bad = counts[best]
@@ -133,8 +136,12 @@ def learn_rules(cuts: dict[str, list[float]], cells: list, precision: float = 0.
                 break
             del rule[scores.index(max(scores))]
         good, bad = tally(left, rule)
-        if not rule or bad < least or share(good, bad) < precision:
+        if not rule:
             return rules
+        if bad < least or share(good, bad) < precision:
+            failed.add(start)
+            continue
+        failed.clear()
         rules.append(tuple((k, sign, cuts[k][i]) for k, sign, i in rule))
         left = [r for r in left if not all(holds(r[0], c) for c in rule)]
 
