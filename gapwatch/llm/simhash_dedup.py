@@ -118,8 +118,8 @@ def near_links(distinct: DataFrame, radius: int) -> DataFrame:
     def close(a: str, b: str) -> Column:
         return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= radius
 
-    masks, found = covering_masks(radius), []
-    rows = distinct.select("fingerprint", F.explode(F.array(*[F.lit(signed(m)) for m in masks])).alias("mask"))
+    found = []
+    rows = distinct.select("fingerprint", F.explode(F.array(*[F.lit(signed(m)) for m in covering_masks(radius)])).alias("mask"))
     while True:
         keyed = rows.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint")
         sizes = (
@@ -132,12 +132,12 @@ def near_links(distinct: DataFrame, radius: int) -> DataFrame:
         found.append(several.groupBy("mask", "key").agg(F.collect_list("fingerprint").alias("members"))
                      .select("members").mapInArrow(bucket_links, "a bigint, b bigint"))
         large = sizes.where(F.col("n") > BUCKET)
-        if large.isEmpty():
+        # Only masks that have a large bucket are refined: few, as no mask has many.
+        masks = [r.mask & (1 << 64) - 1 for r in large.select("mask").distinct().collect()]
+        if not masks:
             break
-        masks = list(dict.fromkeys(m for m in masks if 64 - m.bit_count() > BUCKET_BITS))
         finer = F.create_map(*[x for m in masks for x in (F.lit(signed(m)), F.array(*[F.lit(signed(f)) for f in finer_masks(m, radius)]))])
         rows = keyed.join(large.select("mask", "key"), ["mask", "key"]).select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask")).checkpoint()
-        masks = [f for m in masks for f in finer_masks(m, radius)]
     links = found[0]
     for more in found[1:]:
         links = links.union(more)

@@ -7,11 +7,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from gapwatch.llm import segment_sampling as sampling
-from gapwatch.llm.language_tagging import Model, fit, forward_backward, keep_known_languages, tag_languages
-from gapwatch.llm.personal_data import KINDS, PATTERNS, find_personal_data, redact
+import gapwatch.llm.language_tagging as tagging
+from gapwatch.llm.language_tagging import Model, fit, forward_backward, keep_known_languages, tag_languages, tagged_batch
+from gapwatch.llm.personal_data import KINDS, PATTERNS, document_personal_data, find_personal_data, redact
 from gapwatch.llm.quality_rules import judge_documents, keep_good, learn_rules, measured
 from gapwatch.llm.segment_sampling import Lattice, Vocabulary, best_segmentations, decode_segmentations, sample_segmentations
 from tests.llm.samples import ODD
@@ -43,6 +45,22 @@ def test_learned_rules_separate_junk(spark):
     assert kept.columns == documents.columns and kept.count() == 1200
 
 
+def test_a_candidate_that_fails_does_not_end_the_learning():
+    # Long words gain most but catch good documents too; signs catch fewer, all of them bad.
+    cells = [({"length": 1, "signs": 0}, prune, 2, 40) for prune in (False, True)]
+    cells += [({"length": 0, "signs": 1}, prune, 0, 20) for prune in (False, True)] + [({"length": 0, "signs": 0}, prune, 300, 1) for prune in (False, True)]
+    assert learn_rules({"length": [9.0], "signs": [0.0]}, cells) == [(("signs", ">", 0.0),)]
+
+
+def test_rules_are_learned_from_few_labels(spark, data_root):
+    path = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(f"{path}/labels.parquet")
+    judged = judge_documents(spark.read.parquet(f"{path}/documents.parquet"), labels).select("document.doc_id", "rule", "base_failed").collect()
+    quality = {r.doc_id: r.quality for r in labels.collect()}
+    caught = Counter(quality.get(r.doc_id) for r in judged if r.rule is not None and not r.base_failed)
+    assert caught[0] >= 10 and caught[1] <= 0.05 * caught[0]
+
+
 def test_rules_without_labels(odd_documents, no_documents, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert judge_documents(odd_documents, labels).count() == len(ODD)
@@ -53,7 +71,7 @@ def test_rules_without_labels(odd_documents, no_documents, spark):
 def test_forward_backward_equals_the_sum_over_all_labellings():
     chance = np.random.default_rng(3)
     scores, steps, lengths = chance.normal(size=(7, 3)).astype(np.float32), chance.normal(size=(3, 3)), np.array([4, 0, 3])
-    found, expected = forward_backward(scores, lengths, steps)
+    found, expected = forward_backward(scores, lengths, steps, count_steps=True)
     at, pairs = 0, np.zeros((3, 3))
     for n in lengths:
         total, sums, moves = 0.0, np.zeros((n, 3)), np.zeros((3, 3))
@@ -85,6 +103,37 @@ def test_languages_of_held_out_documents(spark, data_root, odd_documents, no_doc
     assert tag_languages(no_documents, model).count() == 0 and tag_languages(odd_documents, fit([])).count() == len(ODD)
 
 
+def random_model(languages=("de", "en", "es")):
+    model, chance = Model(list(languages)), np.random.default_rng(3)
+    model.grams[1:] = chance.normal(size=model.grams[1:].shape)
+    return model
+
+
+def test_texts_without_letters_have_no_language(spark):
+    signs = ["❤️", "1️⃣", "\u0301", "12 + 3\u20e3", "", None]
+    texts = pa.array([*signs, "e\u0301", "a 1️⃣"])
+    names, scores, _ = tagged_batch(random_model(), texts)
+    assert names[: len(signs)] == ["und"] * len(signs) and not scores[: len(signs)].any()
+    assert "und" not in names[len(signs) :]
+
+
+def test_groups_pieces_and_segments_do_not_change_the_result(monkeypatch):
+    model, chance = random_model(), np.random.default_rng(4)
+    texts = [" ".join("".join(chance.choice(list("abcdé"), chance.integers(1, 9))) for _ in range(n)) for n in (0, 1, 7, 300, 1000, 3)]
+    whole = []
+    for text in texts:
+        scores = model.scores(text)
+        marginals, _ = forward_backward(scores, np.array([len(scores)]), model.steps)
+        whole.append(marginals.mean(axis=0).max() if len(scores) else 0)
+    for group, segment, slab in ((1 << 19, 128, 1 << 17), (400, 5, 64), (50, 1, 3)):
+        monkeypatch.setattr(tagging, "GROUP_CHARS", group)
+        monkeypatch.setattr(tagging, "SEGMENT_WORDS", segment)
+        monkeypatch.setattr(tagging, "SLAB_WORDS", slab)
+        assert np.allclose(tagged_batch(model, pa.array(texts))[1], whole)
+        assert all(len(g) == 1 or sum(map(len, g)) <= group for g in tagging.text_groups(texts))
+        assert all("".join(tagging.pieces(t)) == t and max(map(len, tagging.pieces(t))) <= group for t in [*texts, "x" * 1000])
+
+
 def test_clean_texts_in_several_languages_are_kept(spark):
     parts = {"en": "the cat and the dog with this house", "de": "der hund und die katze nicht das haus", "es": "el perro y los gatos con una casa"}
     model = fit([(language, part) for language, part in parts.items()] * 20)
@@ -149,6 +198,16 @@ def test_values_assigned_to_credential_words_are_found(spark):
     assert not any(found[500 + i] for i in range(60)) and all(len(found[100 + i]) == 1 for i in range(40))
 
 
+def test_digest_columns_list_all_spans(spark, tmp_path):
+    rows = [(1, "a@b.cd 1.2.3.4"), (2, None), (3, "+1 212 555 0123 a@b.cd")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in document_personal_data(spark, str(tmp_path)).collect()}
+    spans = {1: "email:0:6,ip:7:14", 2: "", 3: "phone:0:15,email:16:22"}
+    assert {i: r.spans for i, r in found.items()} == spans
+    assert {i: r.base_sha256 for i, r in found.items()} == {i: hashlib.sha256(s.encode()).hexdigest() for i, s in spans.items()}
+    assert [found[3].n_email, found[3].n_ip, found[3].n_card, found[3].n_phone] == [1, 0, 0, 1]
+
+
 def test_personal_data_in_odd_documents(odd_documents, no_documents):
     assert find_personal_data(odd_documents).count() == len(ODD)
     assert redact(odd_documents).columns == odd_documents.columns

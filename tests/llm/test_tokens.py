@@ -1,16 +1,19 @@
 """Token files, packing and token counts against the tokenizer itself."""
 
+import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from gapwatch.llm import token_counts
-from gapwatch.llm.packing import pack_documents, pack_lengths
+from gapwatch.llm import subwords, token_counts
+from gapwatch.llm.packing import pack_documents, pack_lengths, packed_documents
+from gapwatch.llm.subwords import encoder
 from gapwatch.llm.token_counts import TokenCounter, with_token_counts
-from gapwatch.llm.token_files import read_token_files, write_token_files
+from gapwatch.llm.token_files import read_token_files, token_file_digest, write_token_files
 from tests.llm.samples import ODD, TOKENIZER
 
 
@@ -31,6 +34,33 @@ def test_token_files_round_trip(spark, odd_documents, library, tmp_path):
     assert Counter((r.doc_id, tuple(r.ids)) for r in rows) == Counter((i, (*library(t), 0)) for i, t in ODD)
 
 
+def test_checksums_are_those_of_the_ids(spark, odd_documents, library, tmp_path, monkeypatch):
+    odd_documents.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(TOKENIZER))
+
+    def checksum(ids):
+        return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+    texts = dict(ODD)
+    assert Counter((r.doc_id, r.ids_crc32) for r in token_file_digest(spark, str(tmp_path)).collect()) == Counter((i, checksum([*library(t), 0])) for i, t in ODD)
+    for r in packed_documents(spark, str(tmp_path)).collect():
+        assert r.ids_crc32 == checksum([*library(texts[r.doc_id]), 2][r.start : r.start + r.length])
+
+
+def test_texts_are_cut_like_the_tokenizer_does(library):
+    chance, encode = random.Random(2), encoder(TOKENIZER).encode
+    parts = [" ", " ", " ", "\n", "\t", "\u2003", "\x85", "\x1c", "a", "é", "1", ".", ",", "'s", "don't", "ª", "²", "word", "日本"]
+    for _ in range(5000):
+        text = "".join(chance.choices(parts, k=chance.randint(0, 9)))
+        assert encode(text) == np.array(library(text), "<u4").tobytes(), repr(text)
+
+
+def test_a_full_memo_gives_the_same_ids(library, monkeypatch):
+    monkeypatch.setattr(subwords, "MEMO_PIECES", 3)
+    encode, text = subwords.PieceEncoder(TOKENIZER).encode, "one two, three four. five six seven eight nine ten " * 3
+    assert encode(text) == np.array(library(text), "<u4").tobytes()
+
+
 def test_packing_keeps_every_token_once(odd_documents, library):
     rows = pack_documents(odd_documents, TOKENIZER, capacity=100).collect()
     sequences, documents = defaultdict(list), defaultdict(list)
