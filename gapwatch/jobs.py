@@ -24,7 +24,7 @@ from gapwatch.operators import catalog as cat_ops
 from gapwatch.operators import changes as chg_ops
 from gapwatch.operators import diagnostics as diag
 from gapwatch.operators import holdings as hold
-from gapwatch.operators import repair
+from gapwatch.operators import renumbering, repair
 from gapwatch.operators.clusters import title_series_clusters as _clusters
 from gapwatch.plans import audit as audit_plan
 from gapwatch.plans import acquisition, report, timeline
@@ -239,6 +239,31 @@ def library_repair(spark, tables_dir):
     return repair.read_all_episodes(spark, path).select("id_episode", "title", "series_id", "season_no", "episode_no", "state")
 
 
+def renumber_episodes(spark, tables_dir):
+    """Write the held rows with the catalog's numbers as a table that an audit reads; return the rows numbered unlike the catalog."""
+    path = scratch_path(spark, "renumber_episodes", uuid.uuid4().hex)
+    library = read_parquet_library(spark, tables_dir, schemas.EPISODE_TITLES)
+    renumbering.write_renumbered_library(library, _catalog(spark, tables_dir), path, LANGUAGE)
+    return renumbering.read_misnumbered_episodes(spark, path)
+
+
+def next_to_watch(spark, tables_dir):
+    """The aired episode after the one played last in each series, and whether it is held."""
+    held = hold.held_episodes_with_ids(read_parquet_library(spark, tables_dir, schemas.EPISODE_FILES), "lastPlayed")
+    return acquisition.next_to_watch(held, _catalog(spark, tables_dir), _series(spark, tables_dir), AUDIT_DATE, LANGUAGE)
+
+
+def library_backlog(spark, tables_dir):
+    """Episodes of the held series that aired, arrived and were lacking, month by month."""
+    held = hold.held_episodes_with_ids(read_parquet_library(spark, tables_dir, schemas.EPISODEVIEW_STREAM), "dateAdded")
+    return acquisition.library_backlog(held, _catalog(spark, tables_dir), AUDIT_DATE, LANGUAGE)
+
+
+def held_series_changes(spark, tables_dir):
+    """Episodes that the change feed adds to, removes from or changes in the held series."""
+    return chg_ops.held_series_changes(_held(spark, tables_dir), _catalog(spark, tables_dir), _changes(spark, tables_dir), LANGUAGE)
+
+
 # -- library side -------------------------------------------------------------
 
 def project_library(spark, tables_dir):

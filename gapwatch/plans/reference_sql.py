@@ -322,6 +322,92 @@ SELECT st.title, st.season, aired_episodes, watched, n - watched AS unwatched,
 FROM status st JOIN played p ON p.title IS NOT DISTINCT FROM st.title AND p.season = st.season
 WHERE checked AND catalog_rows IS NOT NULL"""
 
+NEXT_TO_WATCH_SQL = "WITH" + ",".join([CAT, SERIES]) + f""",
+numbered AS (
+  SELECT {_int('t.c12', 'BIGINT')} AS series_no, {_int('e.c12')} AS season_no, {_int('e.c13')} AS episode_no, e.lastPlayed
+  FROM episodeview e JOIN seasons s ON e.idSeason = s.idSeason JOIN tvshow t ON t.idShow = s.idShow),
+own AS (SELECT * FROM numbered WHERE series_no IS NOT NULL AND season_no <> 0 AND episode_no IS NOT NULL),
+latest AS (
+  SELECT DISTINCT ON (series_no) * FROM own WHERE lastPlayed IS NOT NULL
+  ORDER BY series_no, lastPlayed DESC, season_no DESC, episode_no DESC)
+SELECT c.series_id, s.series_name, l.season_no AS last_season, l.episode_no AS last_episode, c.season AS next_season,
+       c.episode_number AS next_episode, c.episode_name, c.air_date AS first_aired,
+       (c.series_id, c.season, c.episode_number) IN (SELECT (series_no, season_no, episode_no) FROM own) AS held
+FROM latest l JOIN cat c ON c.series_id = l.series_no LEFT JOIN series s ON s.series_id = c.series_id
+WHERE c.language = 'en' AND c.season <> 0 AND c.air_date < {AS_OF}
+  AND (c.season > l.season_no OR c.season = l.season_no AND c.episode_number > l.episode_no) AND c.episode_number IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY c.series_id ORDER BY c.season, c.episode_number, c.air_date, c.episode_id) = 1"""
+
+LIBRARY_BACKLOG_SQL = "WITH" + CAT + f""",
+files AS (
+  SELECT {_int('t.c12', 'BIGINT')} AS series_id, {_int('e.c12')} AS season, {_int('e.c13')} AS episode_number, e.idEpisode,
+         CAST(e.dateAdded AS DATE) AS added
+  FROM episodeview e JOIN seasons s ON e.idSeason = s.idSeason JOIN tvshow t ON t.idShow = s.idShow),
+episodes AS (
+  SELECT series_id, season, episode_number, min(air_date) AS aired_on FROM cat
+  WHERE language = 'en' AND season <> 0 AND episode_number IS NOT NULL AND air_date < {AS_OF}
+    AND series_id IN (SELECT series_id FROM files WHERE series_id IS NOT NULL)
+  GROUP BY ALL),
+days AS (
+  SELECT series_id, season, episode_number, aired_on,
+         min(CASE WHEN idEpisode IS NOT NULL THEN greatest(coalesce(added, aired_on), aired_on) END) AS arrived_on
+  FROM episodes LEFT JOIN files USING (series_id, season, episode_number) GROUP BY ALL),
+months AS (
+  SELECT CAST(unnest(generate_series(date_trunc('month', min(aired_on)), {AS_OF} - INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM days)
+SELECT month, count(*) FILTER (WHERE date_trunc('month', aired_on) = month) AS aired,
+       count(*) FILTER (WHERE date_trunc('month', arrived_on) = month AND arrived_on < {AS_OF}) AS arrived,
+       count(*) FILTER (WHERE aired_on < month + INTERVAL 1 MONTH
+         AND coalesce(arrived_on >= least(month + INTERVAL 1 MONTH, {AS_OF}), true)) AS lacking
+FROM months, days GROUP BY month"""
+
+RENUMBER_EPISODES_SQL = f"""
+WITH own AS (
+  SELECT series_id, season, episode_number, absolute_number, lower(trim(episode_name)) AS name
+  FROM catalog_episodes WHERE language = 'en' AND season IS NOT NULL AND episode_number IS NOT NULL),
+rows AS (
+  SELECT e.idEpisode AS id_episode, {_int('t.c12', 'BIGINT')} AS series_no, {_int('e.c12')} AS season_no, {_int('e.c13')} AS episode_no,
+         lower(trim(e.c00)) AS name
+  FROM episodeview e JOIN seasons s ON e.idSeason = s.idSeason JOIN tvshow t ON t.idShow = s.idShow),
+by_name AS (
+  SELECT series_id, name, any_value(season) AS season, any_value(episode_number) AS number FROM own WHERE name <> ''
+  GROUP BY ALL HAVING count(DISTINCT (season, episode_number)) = 1),
+by_absolute AS (
+  SELECT series_id, absolute_number, any_value(season) AS season, any_value(episode_number) AS number FROM own WHERE absolute_number IS NOT NULL
+  GROUP BY ALL HAVING count(DISTINCT (season, episode_number)) = 1)
+SELECT id_episode, series_no, season_no, episode_no,
+       CASE WHEN n.season IS NOT NULL THEN n.season ELSE a.season END AS new_season,
+       CASE WHEN n.season IS NOT NULL THEN n.number ELSE a.number END AS new_episode,
+       CASE WHEN n.season IS NOT NULL THEN 'name' WHEN a.season IS NOT NULL THEN 'absolute' END AS basis
+FROM rows r LEFT JOIN by_name n ON n.series_id = series_no AND n.name = r.name
+  LEFT JOIN by_absolute a ON a.series_id = series_no AND a.absolute_number = episode_no
+WHERE season_no IS NOT NULL AND episode_no IS NOT NULL AND series_no IN (SELECT series_id FROM own)
+  AND NOT EXISTS (SELECT 1 FROM own o WHERE o.series_id = series_no AND o.season = season_no AND o.episode_number = episode_no)"""
+
+HELD_SERIES_CHANGES_SQL = "WITH" + ",".join([HELD, PARSED]) + f""",
+winner AS (
+  SELECT DISTINCT ON (episode_id) * FROM catalog_changes
+  ORDER BY episode_id, changed_at DESC, received_at DESC, op DESC, series_id DESC, language DESC, season DESC NULLS LAST,
+           episode_number DESC NULLS LAST, first_aired DESC NULLS LAST, episode_name DESC NULLS LAST),
+merged AS (
+  SELECT episode_id, series_id, language, season, episode_number, episode_name, first_aired FROM catalog_episodes c
+  WHERE NOT EXISTS (SELECT 1 FROM winner w WHERE w.episode_id = c.episode_id AND w.changed_at >= c.last_updated)
+  UNION ALL
+  SELECT episode_id, series_id, language, season, episode_number, episode_name, first_aired FROM winner w
+  WHERE op <> 'delete' AND NOT EXISTS (SELECT 1 FROM catalog_episodes c WHERE w.episode_id = c.episode_id AND w.changed_at < c.last_updated)),
+b AS (
+  SELECT *, {_date('first_aired')} AS aired FROM catalog_episodes WHERE language = 'en' AND series_id IN (SELECT series_no FROM parsed)),
+a AS (
+  SELECT *, {_date('first_aired')} AS aired FROM merged WHERE language = 'en' AND series_id IN (SELECT series_no FROM parsed))
+SELECT episode_id, coalesce(a.series_id, b.series_id) AS series_id,
+       CASE WHEN a.series_id IS NULL THEN 'removed' WHEN b.series_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       CASE WHEN a.series_id IS NULL THEN b.episode_name ELSE a.episode_name END AS episode_name,
+       b.season AS season_before, a.season AS season_after, b.episode_number AS episode_before, a.episode_number AS episode_after,
+       b.aired AS aired_before, a.aired AS aired_after
+FROM b FULL JOIN a USING (episode_id)
+WHERE a.series_id IS DISTINCT FROM b.series_id OR a.season IS DISTINCT FROM b.season
+   OR a.episode_number IS DISTINCT FROM b.episode_number OR a.aired IS DISTINCT FROM b.aired"""
+
 # -- catalog side --------------------------------------------------------------
 
 CATALOG_SNAPSHOT_LOAD_SQL = f"""

@@ -45,8 +45,12 @@ EPISODE_FILES = StructType(EPISODEVIEW.fields + [
     StructField("lastPlayed", TimestampType()),
 ])
 
-# Full episode view used by the streaming audit: the arrival time orders
-# the files it is read from.
+# The episode view with the title of each episode.
+EPISODE_TITLES = StructType(EPISODEVIEW.fields + [
+    StructField("c00", StringType()),   # episode title
+])
+
+# The episode view with the time each file was added.
 EPISODEVIEW_STREAM = StructType(EPISODEVIEW.fields + [
     StructField("dateAdded", TimestampType()),
 ])
@@ -107,7 +111,7 @@ AUDIT_RESULT = StructType([
 REPORT_HEADER = ["Title", "Season (Local/Available)", "Missing"]
 
 __all__ = [
-    "TVSHOW", "SEASONS", "EPISODEVIEW", "EPISODE_FILES", "EPISODEVIEW_STREAM", "CATALOG_EPISODES",
+    "TVSHOW", "SEASONS", "EPISODEVIEW", "EPISODE_FILES", "EPISODE_TITLES", "EPISODEVIEW_STREAM", "CATALOG_EPISODES",
     "CATALOG_SERIES", "CATALOG_CHANGES", "HELD", "AUDIT_RESULT", "REPORT_HEADER",
     "BooleanType", "DateType",
 ]

@@ -19,14 +19,16 @@ def plain_merge(tables_dir, until=None):
     """The catalog after its change feed, by a dictionary of the newest version of each episode."""
     read = lambda name: [tuple(norm(v) for v in r.values()) for r in pq.read_table(os.path.join(tables_dir, f"{name}.parquet")).to_pylist()]
     snapshot = {r[0]: r for r in read("catalog_episodes")}
-    newest = {i: (r[8], dt.datetime.min, r) for i, r in snapshot.items()}
+    newest = {i: ((r[8], dt.datetime.min), r) for i, r in snapshot.items()}
     for i, series, language, season, number, name, aired, op, changed, received in read("catalog_changes"):
         if until is None or changed <= until:
             absolute = snapshot[i][5] if i in snapshot else None
             row = None if op == "delete" else (i, series, language, season, number, absolute, name, aired, changed)
-            if i not in newest or (changed, received) >= newest[i][:2]:
-                newest[i] = (changed, received, row)
-    return {r for _, _, r in newest.values() if r is not None}
+            # Changes of the same instant are ordered by their values, None first.
+            order = (changed, received, *[(v is not None, v) for v in (op, series, language, season, number, aired, name)])
+            if i not in newest or order >= newest[i][0]:
+                newest[i] = (order, row)
+    return {r for _, r in newest.values() if r is not None}
 
 
 @pytest.fixture(scope="module")

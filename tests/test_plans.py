@@ -27,7 +27,8 @@ def test_catalog_scan_is_pruned_and_filtered(spark, data_root):
     assert read_schema == "struct<series_id:bigint,language:string,season:int,first_aired:string>"
 
 
-@pytest.mark.parametrize("job", ["audit_diff", "exact_gap_audit", "out_of_range_holdings", "upcoming_episodes", "held_by_play_state", "catalog_series_status"])
+@pytest.mark.parametrize("job", ["audit_diff", "exact_gap_audit", "out_of_range_holdings", "upcoming_episodes", "held_by_play_state", "catalog_series_status",
+                                 "next_to_watch", "library_backlog"])
 def test_the_library_is_read_once(spark, data_root, monkeypatch, job):
     """Plans read ``episodeview`` at most once, checkpoints included."""
     scans, frame = [], type(spark.range(1))
