@@ -23,7 +23,7 @@ from gapwatch.streaming.versioned import BucketedTables
 
 
 def stream_merge_changes(spark: SparkSession, snapshot: DataFrame, changes_path: str, root: str,
-                         files_per_batch: int = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Merge the change files under ``changes_path`` into ``snapshot``; return the current table.
 
     ``root`` holds the table versions and the stream's progress; running the

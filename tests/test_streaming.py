@@ -77,11 +77,11 @@ def test_stream_merge_equals_batch_merge(spark, tmp_path):
     first, rest = changes[:70], changes[70:]
     write_chunks(first, schemas.CATALOG_CHANGES, feed, 3)
     root = str(tmp_path / "state")
-    stream_merge_changes(spark, snapshot, feed, root)
+    stream_merge_changes(spark, snapshot, feed, root, files_per_batch=1)
     write_chunks(rest, schemas.CATALOG_CHANGES, str(tmp_path / "feed_rest"), 2)
     for name in sorted(os.listdir(tmp_path / "feed_rest")):
         os.replace(tmp_path / "feed_rest" / name, os.path.join(feed, "9" + name))
-    got = stream_merge_changes(spark, snapshot, feed, root)
+    got = stream_merge_changes(spark, snapshot, feed, root, files_per_batch=1)
     want = merge_changes(snapshot, spark.createDataFrame(changes, schemas.CATALOG_CHANGES))
     assert spark_rows(got) == spark_rows(want.select(*CATALOG_COLUMNS))
 
@@ -158,7 +158,7 @@ def test_streams_start_over_when_an_input_is_replaced(spark, tmp_path):
         changes = made_up_changes(seed=seed)
         write_chunks(changes, schemas.CATALOG_CHANGES, feed, 2)
         df = spark.createDataFrame(changes, schemas.CATALOG_CHANGES)
-        got = stream_merge_changes(spark, rows, feed, root)
+        got = stream_merge_changes(spark, rows, feed, root, files_per_batch=1)
         assert spark_rows(got) == spark_rows(merge_changes(rows, df).select(*CATALOG_COLUMNS))
         volume = stream_change_volume(spark, feed, root + "_volume")
         assert volume.agg(F.sum("changes")).first()[0] == df.distinct().count()
@@ -178,3 +178,18 @@ def test_stream_audit_follows_date_catalog_and_library(spark, tmp_path):
         assert spark_rows(result) == spark_rows(batch.result)
         assert spark_rows(rejects) == spark_rows(batch.rejects)
     assert sorted(n for n in os.listdir(root) if n.startswith("state-")) == ["state-0", "state-1"]
+
+
+def batches(root):
+    """How many batches a stream has finished."""
+    return sum(n.isdigit() for n in os.listdir(os.path.join(root, "state-0", "progress", "commits")))
+
+
+def test_merge_takes_all_waiting_files_in_one_batch(spark, tmp_path):
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "state")
+    changes, snapshot = made_up_changes(), spark.createDataFrame(snapshot_rows(), schemas.CATALOG_EPISODES)
+    write_chunks(changes, schemas.CATALOG_CHANGES, feed, 4)
+    got = stream_merge_changes(spark, snapshot, feed, root)
+    want = merge_changes(snapshot, spark.createDataFrame(changes, schemas.CATALOG_CHANGES))
+    assert spark_rows(got) == spark_rows(want.select(*CATALOG_COLUMNS))
+    assert batches(root) == 1
