@@ -42,7 +42,7 @@ def fold_pairs(stored: DataFrame | None, delta: DataFrame) -> DataFrame:
 
 def stream_audit(spark: SparkSession, tvshow: DataFrame, seasons: DataFrame, episodes_path: str,
                  catalog: DataFrame, root: str, *, as_of, language: str = "en",
-                 files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                 files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Run the streaming audit to the end of the available files; return (result, rejects)."""
     shows = season_shows(Library(tvshow=tvshow, seasons=seasons, episodeview=None))
     root = state_folder(spark, root, episodes_path, shows)

@@ -124,12 +124,12 @@ def test_stream_audit_equals_batch_audit(spark, tmp_path):
     feed = str(tmp_path / "episodes")
     write_chunks([tuple(r) for r in rows[:15]], schema, feed, 2)
     root = str(tmp_path / "audit_state")
-    mid, _ = stream_audit(spark, lib.tvshow, lib.seasons, feed, cat, root, as_of=AS_OF)
+    mid, _ = stream_audit(spark, lib.tvshow, lib.seasons, feed, cat, root, as_of=AS_OF, files_per_batch=1)
     assert mid.count() >= 0
     write_chunks([tuple(r) for r in rows[15:]], schema, str(tmp_path / "more"), 3)
     for name in sorted(os.listdir(tmp_path / "more")):
         os.replace(tmp_path / "more" / name, os.path.join(feed, "9" + name))
-    result, rejects = stream_audit(spark, lib.tvshow, lib.seasons, feed, cat, root, as_of=AS_OF)
+    result, rejects = stream_audit(spark, lib.tvshow, lib.seasons, feed, cat, root, as_of=AS_OF, files_per_batch=1)
     batch = audit(held_episodes(lib), cat, as_of=AS_OF)
     assert spark_rows(result) == spark_rows(batch.result)
     assert rejects.count() == 0
@@ -140,11 +140,11 @@ def test_stream_change_volume(spark, tmp_path):
     feed = str(tmp_path / "vol")
     write_chunks(changes[:50], schemas.CATALOG_CHANGES, feed, 2)
     root = str(tmp_path / "vol_state")
-    stream_change_volume(spark, feed, root)
+    stream_change_volume(spark, feed, root, files_per_batch=1)
     write_chunks(changes[50:], schemas.CATALOG_CHANGES, str(tmp_path / "vol_more"), 2)
     for name in sorted(os.listdir(tmp_path / "vol_more")):
         os.replace(tmp_path / "vol_more" / name, os.path.join(feed, "9" + name))
-    got = stream_change_volume(spark, feed, root)
+    got = stream_change_volume(spark, feed, root, files_per_batch=1)
     df = spark.createDataFrame(changes, schemas.CATALOG_CHANGES).dropDuplicates()
     want = df.groupBy(F.to_date("changed_at").alias("change_date"), "op").agg(
         F.count(F.lit(1)).alias("changes"), F.count_distinct("episode_id").alias("episodes"))
@@ -160,7 +160,7 @@ def test_streams_start_over_when_an_input_is_replaced(spark, tmp_path):
         df = spark.createDataFrame(changes, schemas.CATALOG_CHANGES)
         got = stream_merge_changes(spark, rows, feed, root, files_per_batch=1)
         assert spark_rows(got) == spark_rows(merge_changes(rows, df).select(*CATALOG_COLUMNS))
-        volume = stream_change_volume(spark, feed, root + "_volume")
+        volume = stream_change_volume(spark, feed, root + "_volume", files_per_batch=1)
         assert volume.agg(F.sum("changes")).first()[0] == df.distinct().count()
 
 
@@ -193,3 +193,12 @@ def test_merge_takes_all_waiting_files_in_one_batch(spark, tmp_path):
     want = merge_changes(snapshot, spark.createDataFrame(changes, schemas.CATALOG_CHANGES))
     assert spark_rows(got) == spark_rows(want.select(*CATALOG_COLUMNS))
     assert batches(root) == 1
+
+
+def test_audit_takes_all_waiting_files_in_one_batch(spark, tmp_path):
+    lib, cat = frames(spark)
+    feed, root = str(tmp_path / "episodes"), str(tmp_path / "state")
+    write_chunks([tuple(r) for r in lib.episodeview.collect()], schemas.EPISODEVIEW, feed, 4)
+    result, _ = stream_audit(spark, lib.tvshow, lib.seasons, feed, cat, root, as_of=AS_OF)
+    assert spark_rows(result) == spark_rows(audit(held_episodes(lib), cat, as_of=AS_OF).result)
+    assert batches(root) == 1
