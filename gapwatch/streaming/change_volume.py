@@ -27,7 +27,7 @@ def utc_date(ts) -> "F.Column":
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / 86_400_000_000).cast("int"))
 
 
-def stream_change_volume(spark: SparkSession, changes_path: str, root: str, files_per_batch: int = 1) -> DataFrame:
+def stream_change_volume(spark: SparkSession, changes_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Run to the end of the available change files; return (change_date, op, changes, episodes)."""
     root = state_folder(spark, root, changes_path)
     store = os.path.join(root, "distinct_changes")
@@ -47,7 +47,8 @@ def stream_change_volume(spark: SparkSession, changes_path: str, root: str, file
             for c in same[1:]:
                 cond = cond & c
             rows = rows.join(stored, cond, "left_anti")
-        rows.write.mode("append").partitionBy("change_date").parquet(store)
+        # Rows of a day are brought together first, or every task would write a file for every day.
+        rows.hint("rebalance", "change_date").write.mode("append").partitionBy("change_date").parquet(store)
 
     stream = file_stream(spark, changes_path, schemas.CATALOG_CHANGES, files_per_batch)
     run_to_end(stream.writeStream.foreachBatch(apply_batch), os.path.join(root, "progress"))

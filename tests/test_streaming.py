@@ -202,3 +202,14 @@ def test_audit_takes_all_waiting_files_in_one_batch(spark, tmp_path):
     result, _ = stream_audit(spark, lib.tvshow, lib.seasons, feed, cat, root, as_of=AS_OF)
     assert spark_rows(result) == spark_rows(audit(held_episodes(lib), cat, as_of=AS_OF).result)
     assert batches(root) == 1
+
+
+def test_change_volume_writes_one_file_a_day(spark, tmp_path):
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "state")
+    changes = made_up_changes()
+    write_chunks(changes, schemas.CATALOG_CHANGES, feed, 4)
+    volume = stream_change_volume(spark, feed, root)
+    assert volume.agg(F.sum("changes")).first()[0] == len(set(changes))
+    assert batches(root) == 1
+    files = [f for _, _, names in os.walk(os.path.join(root, "state-0", "distinct_changes")) for f in names if f.endswith(".parquet")]
+    assert len(files) == len({r[8].date() for r in changes})
