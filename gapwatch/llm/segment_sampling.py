@@ -35,7 +35,8 @@ from gapwatch.llm.common import read_documents, texts
 SMOOTHING = 0.5
 SPACE = "▁"
 RARE = 1e-6**SMOOTHING
-CHARACTERS = 1 << 20
+# So many characters share a lattice, which takes up to a few hundred bytes for each.
+CHARACTERS = 1 << 18
 SHADES = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
 

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -259,3 +260,14 @@ def test_every_document_gets_three_segmentations(spark, tmp_path, monkeypatch):
     assert Counter((r.doc_id, r.sample) for r in rows) == Counter((i, n) for i in (1, 2) for n in range(3))
     digests = {1: hashlib.sha256(b"A plain text of a few words.").hexdigest(), 2: hashlib.sha256(b"another text").hexdigest()}
     assert all(r.text_sha256 == digests[r.doc_id] for r in rows)
+
+
+def test_a_full_lattice_takes_little_memory():
+    # Made up: every word is new, so that all characters need a place of their own.
+    units = [f"▁{i:07d}" for i in range(sampling.CHARACTERS // 8)]
+    vocabulary = Vocabulary(PIECES)
+    tracemalloc.start()
+    Lattice(vocabulary, units)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100e6
