@@ -11,7 +11,8 @@ maximum of a whole region of the lattice at once: the best segmentation of a
 region is an ordinary sample from it, and what is left splits at each of its
 pieces into smaller regions, whose maxima lie below it.  The next segmentation
 comes from the region with the largest maximum.  The maximum of what remains in
-the end is the threshold for the inclusion scores.
+the end is the threshold for the inclusion scores.  The noise is bounded, so only
+splits near the start of a long text can hold a maximum; the others are not drawn.
 
 Randomness depends on ``doc_id`` and the seed only, not on how rows are dealt.
 A text with fewer segmentations than asked for gives all it has; an empty or
@@ -22,6 +23,8 @@ from __future__ import annotations
 
 import os
 import zlib
+from bisect import bisect_right
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,19 +39,44 @@ SMOOTHING = 0.5
 SPACE = "▁"
 RARE = 1e-6**SMOOTHING
 # So many characters share a lattice, which takes up to a few hundred bytes for each.
-CHARACTERS = 1 << 18
+CHARACTERS = 1 << 16
+# So many decoded segmentations are handed on at a time.
+ROWS = 256
+# ``gumbel`` returns no larger number.
+LARGEST = 36.8
+# Most searches look no further into a text than so many pieces.
+NEAR = 256
 SHADES = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93)]
 
 
+def mixed(x: np.ndarray, part: np.ndarray | int, shade: np.uint64) -> np.ndarray:
+    x = (x ^ np.asarray(part).astype(np.uint64)) * shade
+    x ^= x >> np.uint64(32)
+    return x
+
+
+def number(x: np.ndarray) -> np.ndarray:
+    x = x * SHADES[1]
+    x ^= x >> np.uint64(29)
+    return (x >> np.uint64(11)) * 2.0**-53
+
+
 def chance(*parts: np.ndarray | int) -> np.ndarray:
     """Numbers between 0 and 1 that depend on all parts."""
     x = np.zeros(1, np.uint64)
     for part, shade in zip(parts, SHADES):
-        x = (x ^ np.asarray(part).astype(np.uint64)) * shade
-        x ^= x >> np.uint64(32)
-    x *= SHADES[1]
-    x ^= x >> np.uint64(29)
-    return (x >> np.uint64(11)) * 2.0**-53
+        x = mixed(x, part, shade)
+    return number(x)
+
+
+def single_chance(*parts: int) -> float:
+    """The number that ``chance`` gives for single parts, without the cost of arrays."""
+    x = 0
+    for part, shade in zip(parts, map(int, SHADES)):
+        x = (x ^ part) * shade & 0xFFFFFFFFFFFFFFFF
+        x ^= x >> 32
+    x = x * int(SHADES[1]) & 0xFFFFFFFFFFFFFFFF
+    return ((x ^ x >> 29) >> 11) * 2.0**-53
 
 
 def gumbel(u: np.ndarray) -> np.ndarray:
@@ -62,7 +90,7 @@ def units_of(text: str) -> list[str]:
 
 
 class Vocabulary:
-    """The pieces of a model as a trie in sorted arrays, with their weights."""
+    """The pieces of a model as a trie in a hashed table of steps, with their weights."""
 
     def __init__(self, path: str):
         self.model = model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -78,13 +106,39 @@ class Vocabulary:
                 node = steps.setdefault(node << 21 | code, len(steps) + 1)
             pieces[node] = i
             self.longest = max(self.longest, len(piece))
-        self.steps = np.array(sorted(steps), np.int64)
-        self.child = np.array([steps[s] for s in self.steps.tolist()], np.int64)
+        self.shift = np.uint64(62 - len(steps).bit_length())
+        self.steps = np.full(1 << 64 - int(self.shift), -1, np.int64)
+        self.child = np.zeros(len(self.steps), np.int32)
+        left, child = np.array(list(steps), np.int64), np.array(list(steps.values()), np.int32)
+        slots = self.slots(left)
+        while len(left):
+            free = self.steps[slots] < 0
+            self.steps[slots[free]] = left[free]
+            placed = self.steps[slots] == left
+            self.child[slots[placed]] = child[placed]
+            left, child, slots = left[~placed], child[~placed], (slots[~placed] + 1) % len(self.steps)
         self.piece = np.full(len(steps) + 1, -1, np.int32)
         self.piece[list(pieces)] = list(pieces.values())
         scores = np.array([model.get_score(i) for i in range(self.size)])
         self.weight = (0.1 / (2.7 - scores)) ** SMOOTHING
 
+    def slots(self, steps: np.ndarray) -> np.ndarray:
+        """Where the search for each step begins in the table."""
+        return (steps.view(np.uint64) * SHADES[0] >> self.shift).view(np.int64)
+
+    def follow(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the steps exist, and the nodes that those lead to."""
+        slots = self.slots(steps)
+        there = self.steps[slots]
+        known = there == steps
+        missed = np.flatnonzero(~known & (there >= 0))
+        while len(missed):
+            slots[missed] = (slots[missed] + 1) % len(self.steps)
+            there = self.steps[slots[missed]]
+            known[missed] = there == steps[missed]
+            missed = missed[(there != steps[missed]) & (there >= 0)]
+        return known, self.child[slots[known]].astype(np.int64)
+
 
 class Lattice:
     """The lattices of distinct units; a state is a place in one of them.
@@ -94,24 +148,27 @@ class Lattice:
     """
 
     def __init__(self, vocabulary: Vocabulary, units: list[str]):
-        self.vocabulary, self.longest = vocabulary, vocabulary.longest
+        self.vocabulary = vocabulary
         codes = np.frombuffer("".join(units).encode("utf-32-le"), "<u4").astype(np.int64)
         sizes = np.array([len(u) for u in units], np.int64)
         ends = np.cumsum(sizes)
         self.state = dict(zip(units, (ends - sizes).tolist()))
         self.rest = np.repeat(ends, sizes) - np.arange(len(codes))
-        self.piece = np.full((len(codes), self.longest), -1, np.int32)
-        weights = np.zeros((len(codes), self.longest))
-        at, node = np.arange(len(codes)), np.zeros(len(codes), np.int64)
-        for depth in range(self.longest):
+        found, at, node = [], np.arange(len(codes)), np.zeros(len(codes), np.int64)
+        for depth in range(vocabulary.longest):
             inside = self.rest[at] > depth
             at, step = at[inside], node[inside] << 21 | codes[at[inside] + depth]
-            place = np.minimum(np.searchsorted(vocabulary.steps, step), len(vocabulary.steps) - 1)
-            known = vocabulary.steps[place] == step
-            at, node = at[known], vocabulary.child[place[known]]
-            ends_here = vocabulary.piece[node] >= 0
-            self.piece[at[ends_here], depth] = vocabulary.piece[node[ends_here]]
-            weights[at[ends_here], depth] = vocabulary.weight[vocabulary.piece[node[ends_here]]]
+            known, node = vocabulary.follow(step)
+            at = at[known]
+            pieces = vocabulary.piece[node]
+            ends_here = pieces >= 0
+            found.append((at[ends_here], pieces[ends_here]))
+        self.longest = max([1, *(depth + 1 for depth, (at, _) in enumerate(found) if len(at))])
+        self.piece = np.full((len(codes), self.longest), -1, np.int32)
+        weights = np.zeros((len(codes), self.longest))
+        for depth, (at, pieces) in enumerate(found[: self.longest]):
+            self.piece[at, depth] = pieces
+            weights[at, depth] = vocabulary.weight[pieces]
         # An unknown character is an edge of its own, which stands for its bytes.
         strange = np.flatnonzero(self.piece[:, 0] < 0)
         self.piece[strange, 0] = vocabulary.size + codes[strange]
@@ -135,31 +192,44 @@ class Lattice:
         self.upto = np.cumsum(weights, axis=1, out=weights)
         self.upto[:, -1] = 1
 
-    def edges(self, states: np.ndarray, u: np.ndarray) -> np.ndarray:
-        """The edge that each number between 0 and 1 picks at its state."""
-        return states * self.longest + (u[:, None] >= self.upto[states]).sum(axis=1)
-
     def after(self, edges: np.ndarray) -> np.ndarray:
         """The state behind each edge, or -1 at the end of a unit."""
         states, depth = np.divmod(edges, self.longest)
         return np.where(depth + 1 < self.rest[states], states + depth + 1, -1)
 
-    def log_p(self, edges: np.ndarray) -> np.ndarray:
-        upto = self.upto.reshape(-1)
-        return np.log(upto[edges] - np.where(edges % self.longest, upto[edges - 1], 0))
-
-    def walk(self, states: np.ndarray, seeds: np.ndarray, places: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray]:
-        """Sample a path from each state to its unit's end: edges, and the index of the state that each belongs to."""
-        own, edges, owners, level = np.arange(len(states)), [np.empty(0, np.int64)], [np.empty(0, np.int64)], 0
+    def walk(self, states: np.ndarray, seeds: np.ndarray, places: np.ndarray, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sample a path from each state to its unit's end: edges, the index of the state that each belongs to, and log-probabilities."""
+        own, steps, sizes = np.arange(len(states)), [], np.zeros(len(states), np.int64)
+        x = mixed(mixed(mixed(np.zeros(1, np.uint64), seeds, SHADES[0]), places, SHADES[1]), turn, SHADES[2])
         while len(states):
-            edges.append(self.edges(states, chance(seeds, places, turn, level)))
-            owners.append(own)
-            states = self.after(edges[-1])
+            upto = self.upto[states]
+            depth = (upto > number(mixed(x, len(steps), SHADES[3]))[:, None]).argmax(axis=1)
+            at = np.arange(0, upto.size, self.longest) + depth
+            upto = upto.reshape(-1)
+            steps.append((own, states * self.longest + depth, upto[at] - np.where(depth, upto[at - 1], 0)))
+            sizes[own] += 1
+            states = self.after(steps[-1][1])
             alive = np.flatnonzero(states >= 0)
-            states, own, seeds, places, level = states[alive], own[alive], seeds[alive], places[alive], level + 1
-        edges, owners = np.concatenate(edges), np.concatenate(owners)
-        order = np.argsort(owners, kind="stable")
-        return edges[order], owners[order]
+            states, own, x = states[alive], own[alive], x[alive]
+        starts = np.cumsum(sizes) - sizes
+        path, p = np.empty(int(sizes.sum()), np.int64), np.empty(int(sizes.sum()))
+        for level, (own, edges, chances) in enumerate(steps):
+            at = starts[own] + level
+            path[at], p[at] = edges, chances
+        return path, np.repeat(np.arange(len(sizes)), sizes), np.log(p)
+
+    def onward(self, edge: int, seed: int, place: int, turn: int) -> tuple[list[int], list[float]]:
+        """Sample a single path from behind an edge to its unit's end: edges and probabilities."""
+        state, depth = divmod(edge, self.longest)
+        end, path, p = state + int(self.rest[state]), [], []
+        state += depth + 1
+        while state < end:
+            upto = self.upto[state].tolist()
+            depth = bisect_right(upto, single_chance(seed, place, turn, len(path)))
+            path.append(state * self.longest + depth)
+            p.append(upto[depth] - (upto[depth - 1] if depth else 0))
+            state += depth + 1
+        return path, p
 
     def ids(self, edges: np.ndarray) -> np.ndarray:
         """Piece ids along a path; a character outside the vocabulary gives its bytes."""
@@ -174,56 +244,72 @@ class Lattice:
 
 
 class Region:
-    """A segmentation and, for each of its pieces, the maximum of what else could follow there."""
+    """A segmentation and, for each piece that can hold it, the maximum of what else could follow there."""
 
-    def __init__(self, lattice: Lattice, edges, owners, value: float, begin: int, noise: np.ndarray):
-        self.edges, self.owners, self.value = edges, owners, value
-        log_p = lattice.log_p(edges)
-        self.before = np.cumsum(log_p) - log_p
+    def __init__(self, edges, owners, log_p, value: float, begin: int, seed: int, turn: int, samples: int, noise: np.ndarray):
+        self.edges, self.owners, self.each = edges, owners, log_p
         self.log_p = float(log_p.sum())
-        with np.errstate(divide="ignore"):
-            mass = self.before + np.log(np.maximum(-np.expm1(log_p), 0))
-        mass[:begin] = -np.inf
         self.taken = {}
-        self.maxima = -np.logaddexp(-value, -(mass + gumbel(noise)))
-
-
-def best_segmentations(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray]], seed: int, samples: int) -> tuple[list[Region], float]:
+        # What follows a piece has no more mass than the way to it. Where that is too little to beat as many others
+        # as the search can use up, whatever the noise, the rest of the text doesn't count.
+        end = min(len(noise), len(edges))
+        while True:
+            near = log_p[:end]
+            ways = near.cumsum()
+            self.before = ways - near
+            with np.errstate(divide="ignore"):
+                mass = self.before + np.log(-np.expm1(np.minimum(near, 0)))
+            mass[:begin] = -np.inf
+            mass += noise[:end]
+            if end == len(edges) or ways[-1] + LARGEST < np.sort(mass)[-samples]:
+                break
+            end = min(2 * end, len(edges))
+            noise = gumbel(chance(seed, np.arange(end), turn, 7))
+        self.maxima = -np.logaddexp(-value, -mass)
+        self.choose()
+
+    def choose(self) -> None:
+        """Find the piece with the largest maximum."""
+        self.at = int(self.maxima.argmax()) if len(self.maxima) else 0
+        self.top = float(self.maxima[self.at]) if len(self.maxima) else -np.inf
+
+
+def best_segmentations(lattice: Lattice, draws: list[tuple[np.ndarray, np.ndarray, np.ndarray]], seed: int, samples: int) -> tuple[list[Region], float]:
     """The segmentations with the largest perturbed log-probabilities, and the largest value left out.
 
     ``draws`` has one independent sample of the whole text for each turn.
     """
-    edges, owners = draws[0]
-    top = float(gumbel(chance(seed, 1, 2, 3))[0])
-    found = [Region(lattice, edges, owners, top, 0, chance(seed, np.arange(len(edges)), 0, 7))]
+    noise = gumbel(chance(seed, np.arange(max(NEAR, samples)), np.arange(samples)[:, None], 7))
+    top = float(gumbel(single_chance(seed, 1, 2, 3)))
+    found = [Region(*draws[0], top, 0, seed, 0, samples, noise[0])]
     turn = 0
     while True:
-        base = max(found, key=lambda r: r.maxima.max(initial=-np.inf))
-        threshold = float(base.maxima.max(initial=-np.inf))
+        base = max(found, key=lambda r: r.top)
+        threshold = base.top
         turn += 1
         if turn == samples or threshold == -np.inf:
             return found, threshold
-        i = int(base.maxima.argmax())
+        i = base.at
         state, first = divmod(int(base.edges[i]), lattice.longest)
         taken = base.taken.setdefault(i, [first])
-        p = np.diff(lattice.upto[state], prepend=0)
-        p[taken] = 0
-        u, again = chance(seed, i, turn, np.array([11, 12]))
-        depth = min(int(np.searchsorted(np.cumsum(p), u * p.sum(), side="right")), int(np.flatnonzero(p)[-1]))
+        upto = lattice.upto[state].tolist()
+        p = [0.0 if d in taken else b - a for d, (a, b) in enumerate(zip([0.0, *upto], upto))]
+        sums = list(accumulate(p))
+        # The last piece with a chance takes what rounding leaves.
+        depth = min(bisect_right(sums, single_chance(seed, i, turn, 11) * sums[-1]), max(d for d, x in enumerate(p) if x))
         edge = state * lattice.longest + depth
         # The rest of the unit is sampled anew, the units after it come from this turn's draw.
-        unit, path = base.owners[i], [edge]
-        onward = lattice.after(np.array(path))
-        if onward[0] >= 0:
-            path += lattice.walk(onward, np.array([seed], np.uint64), np.array([i]), 1000 + turn)[0].tolist()
-        later = np.searchsorted(draws[turn][1], unit, side="right")
-        edges = np.concatenate([base.edges[:i], path, draws[turn][0][later:]]).astype(np.int64)
-        owners = np.concatenate([base.owners[:i], np.full(len(path), unit), draws[turn][1][later:]])
-        found.append(Region(lattice, edges, owners, threshold, i + 1, chance(seed, np.arange(len(edges)), turn, 7)))
+        unit = base.owners[i]
+        path, chances = lattice.onward(edge, seed, i, 1000 + turn)
+        later = draws[turn][1].searchsorted(unit, side="right")
+        parts = [edge, *path], [unit] * (len(path) + 1), np.log([p[depth], *chances])
+        joined = [np.concatenate([old[:i], part, new[later:]]) for old, part, new in zip((base.edges, base.owners, base.each), parts, draws[turn])]
+        found.append(Region(*joined, threshold, i + 1, seed, turn, samples, noise[turn]))
         taken.append(depth)
-        p[depth] = 0
-        left = base.before[i] + np.log(p.sum()) if p.sum() > 1e-14 else -np.inf
-        base.maxima[i] = -np.logaddexp(-threshold, -(left + gumbel(again)))
+        p[depth] = 0.0
+        left = base.before[i] + np.log(sum(p)) if sum(p) > 1e-14 else -np.inf
+        base.maxima[i] = -np.logaddexp(-threshold, -(left + gumbel(single_chance(seed, i, turn, 12))))
+        base.choose()
 
 
 def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 3, seed: int = 0) -> DataFrame:
@@ -245,10 +331,10 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 3
             ends = np.cumsum(sizes)
             places = np.arange(len(states)) - np.repeat(ends - sizes, sizes)
             draws = [lattice.walk(states, np.repeat(np.array(keys, np.uint64), sizes), places, turn) for turn in range(samples)]
-            cuts = [np.searchsorted(owners, [0, *ends]) for _, owners in draws]
+            cuts = [np.searchsorted(owners, [0, *ends]) for _, owners, _ in draws]
             out = []
             for i, (doc_id, _) in enumerate(rows):
-                own = [(e[c[i] : c[i + 1]], o[c[i] : c[i + 1]]) for (e, o), c in zip(draws, cuts)]
+                own = [tuple(part[c[i] : c[i + 1]] for part in draw) for draw, c in zip(draws, cuts)]
                 found, threshold = best_segmentations(lattice, own, keys[i], samples)
                 for n, region in enumerate(found):
                     inclusion = float(np.log(-np.expm1(-np.exp(x)))) if (x := region.log_p - threshold) > -30 else x
@@ -283,8 +369,11 @@ def decode_segmentations(segmentations: DataFrame, model_path: str) -> DataFrame
     def decoded(batches):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
         for batch in batches:
-            spelled = [model.decode(ids.values.to_numpy().tolist()) for ids in batch.column(at)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(spelled, pa.string())], [*batch.schema.names, "text"])
+            # Texts go on in small parts; those of a whole batch would be held several times over.
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                spelled = [model.decode(ids.values.to_numpy().tolist()) for ids in part.column(at)]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(spelled, pa.string())], [*part.schema.names, "text"])
 
     return segmentations.mapInArrow(decoded, StructType([*segmentations.schema, StructField("text", StringType())]))
 

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from gapwatch.llm import segment_sampling as sampling
 import gapwatch.llm.language_tagging as tagging
@@ -271,3 +272,26 @@ def test_a_full_lattice_takes_little_memory():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 100e6
+
+
+def test_a_search_looks_at_the_start_of_a_long_text_only():
+    # Made up: the same words over and over.
+    lattice = Lattice(Vocabulary(PIECES), ["▁plain", "▁words"])
+    states = np.array([lattice.state[u] for u in ("▁plain", "▁words")] * 5000)
+    draws = [lattice.walk(states, np.full(len(states), 7, np.uint64), np.arange(len(states)), turn) for turn in range(3)]
+    found, _ = best_segmentations(lattice, draws, 7, 3)
+    assert len({tuple(r.edges.tolist()) for r in found}) == 3
+    assert all(len(r.maxima) < len(r.edges) / 5 for r in found)
+
+
+def test_decoded_texts_are_handed_on_in_small_parts():
+    class Rows:
+        columns, schema = ["ids"], StructType([StructField("ids", ArrayType(IntegerType()))])
+
+        def mapInArrow(self, decoded, schema):
+            ids = sampling.sentencepiece.SentencePieceProcessor(model_file=PIECES).encode("a plain text")
+            return list(decoded([pa.RecordBatch.from_pydict({"ids": pa.array([ids] * 1000, pa.list_(pa.int32()))})]))
+
+    parts = decode_segmentations(Rows(), PIECES)
+    assert max(part.num_rows for part in parts) <= 256
+    assert [t for part in parts for t in part.column(1).to_pylist()] == ["a plain text"] * 1000
